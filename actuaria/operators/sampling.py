@@ -104,7 +104,7 @@ def lowest_n(
     edge = edge.withColumn("_rn", F.row_number().over(w)).where(
         F.col("_before") + F.col("_rn") <= n
     ).drop("_rn")
-    return whole.unionByName(edge).drop("_bucket", "_before", "_whole")
+    return whole.unionByName(edge).select(*df.columns)
 
 
 def one_row_per_group(df: DataFrame, groups: Sequence[str], row_prio: Column, columns: Sequence[str]) -> DataFrame:
