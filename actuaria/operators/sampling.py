@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import priority, year_start
-from actuaria.session import checkpoint_root
+from actuaria.session import materialize
 from actuaria.study import PERSON, Study
 
 # Up to this n the window form (with its pre-shuffle group limit) is used.
@@ -81,10 +81,9 @@ def lowest_n(
         raise ValueError(f"unknown method {method!r}")
 
     # The candidates are read three times below (counts, whole buckets, the
-    # boundary bucket); a reliable checkpoint in the shared folder computes
-    # them once and cuts the lineage back to the fact table.
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    # boundary bucket); storing them once in the shared folder computes them
+    # once and cuts the lineage back to the fact table.
+    df = materialize(df, "draw-candidates")
     bucketed = df.withColumn("_bucket", F.substring(F.col(prio), 1, bucket_digits))
     keys = groups + ["_bucket"]
     # Small by construction: at most (#groups x 16**bucket_digits) rows.

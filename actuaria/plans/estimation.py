@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from actuaria.operators.sampling import BUCKET_DIGITS, draw_one_record, person_priority
 from actuaria.operators.summary import annual_spend_per_person
-from actuaria.session import checkpoint_root
+from actuaria.session import materialize
 from actuaria.study import PERSON, Study
 
 
 def ranked_running_totals(people: DataFrame, value: str, seed: str, bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
     """Add ``rank`` (1-based draw order within the year) and ``upto`` (sum of
     ``value`` over the first ``rank`` people) to one row per person-year."""
-    checkpoint_root(people.sparkSession)
-    p = people.withColumn("_prio", person_priority(seed, ["report_year"])).withColumn(
+    p = materialize(people.withColumn("_prio", person_priority(seed, ["report_year"])).withColumn(
         "_bucket", F.substring("_prio", 1, bucket_digits)
-    ).checkpoint(eager=True)
+    ), "ranked-people")
     b = p.groupBy("report_year", "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     run = Window.partitionBy("report_year").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.select(

@@ -27,7 +27,7 @@ from actuaria.operators.summary import (
     population_summary,
 )
 from actuaria.plans.study import size_seed
-from actuaria.session import checkpoint_root
+from actuaria.session import materialize
 from actuaria.sources.catalog import drop_table, replace_table, truncate_table, write_path
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CLAIMS_SCHEMA, CROSSWALK_SCHEMA, require_columns
 from actuaria.study import Study
@@ -108,8 +108,7 @@ def run_unclassified_audit(spark: SparkSession, claims: DataFrame, table: str, s
     """
     replace_table(person_activity_spend(claims, study), table)
     audit = spark.table(table).where(F.col("rule_code").isNull())
-    checkpoint_root(spark)
-    kept = audit.checkpoint(eager=True)
+    kept = materialize(audit, "unclassified-audit")
     count = kept.count()
     truncate_table(spark, table)
     drop_table(spark, table)
