@@ -57,7 +57,7 @@ def lowest_n(
     df: DataFrame,
     groups: Sequence[str],
     prio: str,
-    n: int,
+    n: int | Column,
     ties: Sequence[str] = (),
     method: str = "auto",
     bucket_digits: int = BUCKET_DIGITS,
@@ -65,15 +65,21 @@ def lowest_n(
     """Keep, within each group, the ``n`` rows with the smallest ``prio``.
 
     ``prio`` is a lowercase hex string; ``ties`` break equal priorities.
-    ``method`` is ``"window"``, ``"bucket"`` or ``"auto"`` (window up to
-    WINDOW_LIMIT).  Both methods return the same rows.
+    ``n`` is a number, or a column that depends only on the group columns
+    (one size per group, e.g. a sample-size key).  ``method`` is
+    ``"window"``, ``"bucket"`` or ``"auto"`` (window up to WINDOW_LIMIT).
+    Both methods return the same rows.
     """
     groups = list(groups)
     order = [F.col(prio)] + [F.col(t).asc_nulls_first() for t in ties]
-    if n <= 0:
-        return df.limit(0)
-    if method == "auto":
-        method = "window" if n <= WINDOW_LIMIT else "bucket"
+    if isinstance(n, int):
+        if n <= 0:
+            return df.limit(0)
+        if method == "auto":
+            method = "window" if n <= WINDOW_LIMIT else "bucket"
+        n = F.lit(n)
+    elif method == "auto":
+        method = "bucket"
     if method == "window":
         w = Window.partitionBy(*groups).orderBy(*order)
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
@@ -88,20 +94,21 @@ def lowest_n(
     keys = groups + ["_bucket"]
     # Small by construction: at most (#groups x 16**bucket_digits) rows.
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = counts.withColumn("_n", n)
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     bounds = (
         counts.withColumn("_before", F.sum("_cnt").over(running) - F.col("_cnt"))
-        .where(F.col("_before") < n)
-        .select(*keys, "_before", (F.col("_before") + F.col("_cnt") <= n).alias("_whole"))
+        .where(F.col("_before") < F.col("_n"))
+        .select(*keys, "_before", "_n", (F.col("_before") + F.col("_cnt") <= F.col("_n")).alias("_whole"))
     )
     joined = _null_safe_join(bucketed, F.broadcast(bounds), keys, "inner")
     whole = joined.where(F.col("_whole"))
     edge = joined.where(~F.col("_whole"))
     w = Window.partitionBy(*keys).orderBy(*order)
     edge = edge.withColumn("_rn", F.row_number().over(w)).where(
-        F.col("_before") + F.col("_rn") <= n
+        F.col("_before") + F.col("_rn") <= F.col("_n")
     ).drop("_rn")
     return whole.unionByName(edge).select(*df.columns)
 
@@ -125,6 +132,51 @@ def person_priority(seed: str, groups: Sequence[str]) -> Column:
     return priority(seed, "person", *groups, *PERSON)
 
 
+def pick_rows_for_seeds(
+    rows: DataFrame,
+    seeds: Sequence[str],
+    groups: Sequence[str] = ("report_year",),
+    row_parts: Sequence[str] = ("claim_id",),
+    columns: Sequence[str] = SAMPLE_COLUMNS,
+    row_ties: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and person holding, for each seed, that seed's
+    picked row as struct column ``_pick<i>``.
+
+    All seeds share one scan and one shuffle of the rows, so a study drawn
+    for several sample sizes still reads the fact table once.
+    """
+    keys = list(groups) + [k for k in PERSON if k not in groups]
+    # Struct fields after the priority decide ties, so the tie columns lead.
+    packed = [c for c in dict.fromkeys(list(row_ties) + list(columns)) if c not in keys]
+    aggs = [
+        F.min(F.struct(priority(seed, "row", *row_parts).alias("_row_prio"), *[F.col(c) for c in packed])).alias(f"_pick{i}")
+        for i, seed in enumerate(seeds)
+    ]
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def draw_from_picks(
+    picks: DataFrame,
+    index: int,
+    n: int,
+    seed: str,
+    groups: Sequence[str] = ("report_year",),
+    columns: Sequence[str] = SAMPLE_COLUMNS,
+    method: str = "auto",
+) -> DataFrame:
+    """Draw ``n`` people per group from ``pick_rows_for_seeds`` output, using
+    the picks of seed number ``index`` and person priorities of ``seed``."""
+    groups = list(groups)
+    keys = groups + [k for k in PERSON if k not in groups]
+    pick = f"_pick{index}"
+    cand = picks.select(
+        *keys, *[F.col(pick)[c].alias(c) for c in columns if c not in keys]
+    ).withColumn("_prio", person_priority(seed, groups))
+    drawn = lowest_n(cand, groups, "_prio", n, ties=list(PERSON), method=method)
+    return drawn.select(*columns)
+
+
 def draw_one_record(
     rows: DataFrame,
     n: int,
@@ -140,15 +192,8 @@ def draw_one_record(
     The kept row is the person's row with the lowest MD5 of
     'seed/row/enc(row_parts...)'; ``row_ties`` order rows of equal priority.
     """
-    groups = list(groups)
-    keys = groups + [k for k in PERSON if k not in groups]
-    # Struct fields after the priority decide ties, so the tie columns lead.
-    packed_cols = list(dict.fromkeys(list(row_ties) + list(columns)))
-    row_prio = priority(seed, "row", *row_parts)
-    picked = one_row_per_group(rows, keys, row_prio, packed_cols)
-    ranked = picked.withColumn("_prio", person_priority(seed, groups))
-    drawn = lowest_n(ranked, groups, "_prio", n, ties=list(PERSON), method=method)
-    return drawn.select(*columns)
+    picks = pick_rows_for_seeds(rows, [seed], groups, row_parts, columns, row_ties)
+    return draw_from_picks(picks, 0, n, seed, groups, columns, method)
 
 
 def sample_one_record(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:

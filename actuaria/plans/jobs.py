@@ -26,7 +26,7 @@ from actuaria.operators.summary import (
     person_activity_spend,
     population_summary,
 )
-from actuaria.plans.study import size_seed
+from actuaria.plans.study import size_samples, sized_summary
 from actuaria.session import materialize
 from actuaria.sources.catalog import drop_table, replace_table, truncate_table, write_path
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CLAIMS_SCHEMA, CROSSWALK_SCHEMA, require_columns
@@ -37,28 +37,38 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _store_study(spark: SparkSession, sample: DataFrame, out: str) -> DataFrame:
+    write_path(sample, f"{out}/sample", ["report_year"])
+    stored = _read(spark, f"{out}/sample")
+    summary = detailed_summary(stored)
+    write_path(summary, f"{out}/summary_by_year", ["year_start"])
+    by_year = _read(spark, f"{out}/summary_by_year")
+    write_path(by_year.select(*summary.columns), f"{out}/summary")
+    return _read(spark, f"{out}/summary")
+
+
 def run_sample_study(spark: SparkSession, claims: DataFrame, out: str, study: Study) -> DataFrame:
     """Flagship study with its tables: per-year samples, per-year summaries
     and the stacked summary.  Returns the stored stacked summary."""
     require_columns(claims, CLAIMS_SCHEMA, "claims")
-    write_path(sample_one_record(claims, study), f"{out}/sample", ["report_year"])
-    sample = _read(spark, f"{out}/sample")
-    write_path(detailed_summary(sample), f"{out}/summary_by_year", ["year_start"])
-    stacked = _read(spark, f"{out}/summary_by_year")
-    write_path(stacked.select("year_start", *[c for c in stacked.columns if c != "year_start"]), f"{out}/summary")
-    return _read(spark, f"{out}/summary")
+    return _store_study(spark, sample_one_record(claims, study), out)
 
 
 def run_sample_study_by_size(
     spark: SparkSession, claims: DataFrame, out: str, study: Study, sizes: Sequence[int]
 ) -> DataFrame:
-    """The flagship study per sample size, one stacked summary table per size."""
-    stacked = None
-    for m in sizes:
-        s = run_sample_study(spark, claims, f"{out}/size_{int(m)}", study.with_(n=int(m), seed=size_seed(study.seed, m)))
-        s = s.select(F.lit(int(m)).cast("bigint").alias("sample_size"), *s.columns)
-        stacked = s if stacked is None else stacked.unionByName(s)
-    return stacked
+    """The flagship study per sample size.  Samples are stored partitioned by
+    size and year, summaries by size and year, and the stacked summary by
+    size (one stacked table per size).  The fact table is read once for all
+    sizes and every size is drawn in the same pass."""
+    require_columns(claims, CLAIMS_SCHEMA, "claims")
+    write_path(size_samples(claims, study, sizes), f"{out}/sample", ["sample_size", "report_year"])
+    summary = sized_summary(_read(spark, f"{out}/sample"))
+    write_path(summary, f"{out}/summary_by_year", ["sample_size", "year_start"])
+    by_year = _read(spark, f"{out}/summary_by_year")
+    write_path(by_year.select(*summary.columns), f"{out}/summary", ["sample_size"])
+    stacked = _read(spark, f"{out}/summary")
+    return stacked.select(*summary.columns)
 
 
 def run_classification(spark: SparkSession, raw: DataFrame, crosswalk: DataFrame, out: str) -> DataFrame:

@@ -16,7 +16,10 @@ from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import year_start
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.sampling import (
+    SAMPLE_COLUMNS,
+    draw_from_picks,
     draw_one_record,
+    pick_rows_for_seeds,
     lowest_n,
     person_priority,
     rows_of_roster,
@@ -24,11 +27,15 @@ from actuaria.operators.sampling import (
     sample_roster,
 )
 from actuaria.operators.summary import (
+    DETAILED_GRAIN,
     MONEY,
+    by_year_start,
+    rule_frequency,
     canonical_summary,
     detailed_summary,
     total_amount,
 )
+from actuaria.session import materialize
 from actuaria.study import PERSON, STUDY_YEARS, Study
 
 
@@ -47,18 +54,42 @@ def size_seed(seed: str, size: int) -> str:
     return f"{seed}-{int(size)}"
 
 
-def sample_study_by_size(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
-    """The flagship study drawn independently for each sample size.
+def size_picks(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
+    """Every size's picked row per eligible person, from one scan, stored
+    once in the shared checkpoint folder."""
+    seeds = [size_seed(study.seed, m) for m in sizes]
+    return materialize(pick_rows_for_seeds(eligible(claims, study), seeds), "size-picks")
 
-    The eligible rows are reduced to one row per person-year once; each size
-    then draws from that shared, much smaller frame.
-    """
-    out = None
-    for m in sizes:
-        s = sample_study(claims, study.with_(n=int(m), seed=size_seed(study.seed, m)))
-        s = s.select(F.lit(int(m)).cast("bigint").alias("sample_size"), *s.columns)
-        out = s if out is None else out.unionByName(s)
-    return out
+
+def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
+    """One-record samples of every size, stacked with a ``sample_size``
+    column; each size is its own draw (seed text 'seed-size') and all are
+    drawn in one pass, with the size as a group key."""
+    sizes = [int(m) for m in sizes]
+    picks = size_picks(claims, study, sizes)
+    keys = ["report_year", *PERSON]
+    cands = None
+    for i, m in enumerate(sizes):
+        c = picks.select(
+            F.lit(m).cast("bigint").alias("sample_size"), *keys,
+            *[F.col(f"_pick{i}")[c].alias(c) for c in SAMPLE_COLUMNS if c not in keys],
+            person_priority(size_seed(study.seed, m), ["report_year"]).alias("_prio"),
+        )
+        cands = c if cands is None else cands.unionByName(c)
+    drawn = lowest_n(cands, ["sample_size", "report_year"], "_prio", F.col("sample_size"), ties=list(PERSON))
+    return drawn.select("sample_size", *SAMPLE_COLUMNS)
+
+
+def sized_summary(samples: DataFrame) -> DataFrame:
+    """Detailed summary of stacked samples, kept apart per sample size."""
+    out = by_year_start(samples, ["sample_size", *DETAILED_GRAIN], [total_amount(), rule_frequency()])
+    return out.select("sample_size", "year_start", *[c for c in out.columns if c not in ("sample_size", "year_start")])
+
+
+def sample_study_by_size(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
+    """The flagship study drawn independently for each sample size, stacked
+    with the size as a column."""
+    return sized_summary(size_samples(claims, study, sizes))
 
 
 def full_history_summary(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
@@ -124,12 +155,11 @@ def _population_totals(claims: DataFrame, study: Study) -> DataFrame:
     return people.join(money, "report_year", "full")
 
 
-def sample_vs_population(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
-    """Per year, the one-claim sample's expanded spend against the eligible
-    population's spend."""
-    pop = _population_totals(claims, study)
-    smp = _per_year_sample_totals(claims, study, method=method)
-    j = pop.join(smp, "report_year", "left").fillna(0, subset=["sample_people"])
+def _compare(pop: DataFrame, smp: DataFrame | None) -> DataFrame:
+    """Expanded sample spend and its error; ``smp`` None means ``pop``
+    already carries the sample columns."""
+    j = pop if smp is None else pop.join(smp, "report_year", "left")
+    j = j.fillna(0, subset=["sample_people"])
     expanded = F.when(
         (F.col("sample_people") > 0) & F.col("sample_total").isNotNull(),
         F.col("sample_total").cast("double") * F.col("population_people").cast("double")
@@ -140,22 +170,30 @@ def sample_vs_population(claims: DataFrame, study: Study, method: str = "auto")
         (F.col("expanded_total") - F.col("population_total").cast("double"))
         / F.col("population_total").cast("double"),
     )
-    return (
-        j.withColumn("expanded_total", expanded)
-        .withColumn("relative_error", err)
-        .select("report_year", "population_people", "population_total", "sample_people",
-                "sample_total", "expanded_total", "relative_error")
-    )
+    out = j.withColumn("expanded_total", expanded).withColumn("relative_error", err)
+    cols = ["report_year", "population_people", "population_total", "sample_people",
+            "sample_total", "expanded_total", "relative_error"]
+    return out.select(*(["sample_size"] if "sample_size" in out.columns else []), *cols)
+
+
+def sample_vs_population(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
+    """Per year, the one-claim sample's expanded spend against the eligible
+    population's spend."""
+    return _compare(_population_totals(claims, study), _per_year_sample_totals(claims, study, method=method))
 
 
 def sample_size_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
-    """sample_vs_population for each candidate size, with the size's own seed."""
-    out = None
-    for m in sizes:
-        s = sample_vs_population(claims, study.with_(n=int(m), seed=size_seed(study.seed, m)))
-        s = s.select(F.lit(int(m)).cast("bigint").alias("sample_size"), *s.columns)
-        out = s if out is None else out.unionByName(s)
-    return out
+    """sample_vs_population for each candidate size, with the size's own seed;
+    the population side is computed once and joined to every size."""
+    pop = _population_totals(claims, study)
+    smp = size_samples(claims, study, sizes).groupBy("sample_size", "report_year").agg(
+        F.count(F.lit(1)).alias("sample_people"), total_amount().alias("sample_total")
+    )
+    # One population row per year and size (a handful of rows).
+    pop = pop.withColumn("sample_size", F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in sizes])))
+    j = pop.join(smp, ["sample_size", "report_year"], "left")
+    return _compare(j, None).select("sample_size", "report_year", "population_people", "population_total",
+                                    "sample_people", "sample_total", "expanded_total", "relative_error")
 
 
 def one_record_bias(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
