@@ -224,7 +224,9 @@ def amount_outliers(df: DataFrame, min_rows: int = 20, factor: int = 10) -> Data
     """
     from pyspark.sql import Window
 
-    once = df.dropDuplicates(["claim_id"])
+    # Copies of a claim are identical, so one row per claim_id of just the
+    # three needed columns is enough; the de-duplication shuffles only them.
+    once = df.select("claim_id", "activity_code", "amount").dropDuplicates(["claim_id"])
     pos = once.where(F.col("activity_code").isNotNull() & (F.col("amount") > 0)).select(
         "activity_code", "amount",
         F.floor(F.log10(F.col("amount").cast("double")) * 200).cast("int").alias("_bin"),

@@ -238,6 +238,43 @@ def rows_of_roster(rows: DataFrame, roster: DataFrame, null_safe: bool = False)
     return rows.join(r, keys, "left_semi")
 
 
+def draw_cutoffs(drawn: DataFrame, groups: Sequence[str] = ("report_year",), prio: str = "_prio") -> DataFrame:
+    """The largest draw key (priority, then person) drawn in each group.
+
+    A person is drawn exactly when their key is at most their group's
+    cutoff, so this one-row-per-group table replaces the whole roster.
+    """
+    return drawn.groupBy(*groups).agg(F.max(F.struct(F.col(prio).alias("p"), *[F.col(k) for k in PERSON])).alias("_cut"))
+
+
+def rows_of_drawn(
+    rows: DataFrame, cutoffs: DataFrame, seed: str, groups: Sequence[str] = ("report_year",), null_safe: bool = False
+) -> DataFrame:
+    """Every row of ``rows`` whose person was drawn in its group.
+
+    Each row's person priority is recomputed from its own key and compared
+    with the group's cutoff (broadcast: one row per group), so the fact
+    table is filtered in place and never shuffled by person, and a hot
+    person costs no more than any other.  ``rows`` must be the rows the draw
+    was made from.  With ``null_safe=False`` people with a null part match
+    nothing, as in an SQL equi-join.
+    """
+    groups = list(groups)
+    mine = F.struct(person_priority(seed, groups).alias("p"), *[F.col(k) for k in PERSON])
+    j = rows.join(F.broadcast(cutoffs), groups)
+    keep = mine <= F.col("_cut")
+    if not null_safe:
+        keep = keep & F.col("id_type").isNotNull() & F.col("id_number").isNotNull()
+    return j.where(keep).select(*rows.columns)
+
+
+def drawn_rows(rows: DataFrame, n: int, seed: str, null_safe: bool = False, method: str = "auto") -> DataFrame:
+    """All rows of the ``n`` people per report year drawn from ``rows``."""
+    people = rows.select("report_year", *PERSON).distinct().withColumn("_prio", person_priority(seed, ["report_year"]))
+    drawn = lowest_n(people, ["report_year"], "_prio", n, ties=list(PERSON), method=method)
+    return rows_of_drawn(rows, draw_cutoffs(drawn), seed, null_safe=null_safe)
+
+
 FULL_HISTORY_COLUMNS = (
     "year_start", "report_year", "id_type", "id_number", "insurer_code", "regime",
     "activity_code", "amount", "service_date", "rule_code", "rule_name",
@@ -247,8 +284,7 @@ FULL_HISTORY_COLUMNS = (
 def sample_full_history(claims: DataFrame, n: int, seed: str, years, method: str = "auto") -> DataFrame:
     """All of the year's claims of each roster person, repeats kept."""
     in_years = claims.where(F.col("report_year").isin(list(years)))
-    roster = sample_roster(in_years, n, seed, method=method)
-    kept = rows_of_roster(in_years, roster)
+    kept = drawn_rows(in_years, n, seed, method=method)
     return kept.withColumn("year_start", year_start("report_year")).select(*FULL_HISTORY_COLUMNS)
 
 

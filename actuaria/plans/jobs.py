@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.operators.classify import classify_any_version
-from actuaria.operators.sampling import rows_of_roster, sample_one_record, sample_roster
+from actuaria.operators.sampling import drawn_rows, sample_one_record
 from actuaria.operators.summary import (
     canonical_summary,
     cohort_summary,
@@ -86,8 +86,7 @@ def run_classified_study(
     classified = run_classification(spark, raw, crosswalk, out).where(
         F.col("report_year").isin(list(study.years))
     )
-    roster = sample_roster(classified, study.n, study.seed)
-    write_path(rows_of_roster(classified, roster), f"{out}/full_history", ["report_year"])
+    write_path(drawn_rows(classified, study.n, study.seed), f"{out}/full_history", ["report_year"])
     write_path(canonical_summary(_read(spark, f"{out}/full_history")), f"{out}/summary")
     return _read(spark, f"{out}/summary")
 

@@ -17,14 +17,14 @@ from actuaria.functions.columns import year_start
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.sampling import (
     SAMPLE_COLUMNS,
-    draw_from_picks,
     draw_one_record,
     pick_rows_for_seeds,
     lowest_n,
+    draw_cutoffs,
+    drawn_rows,
     person_priority,
-    rows_of_roster,
+    rows_of_drawn,
     sample_one_record,
-    sample_roster,
 )
 from actuaria.operators.summary import (
     DETAILED_GRAIN,
@@ -96,18 +96,7 @@ def full_history_summary(claims: DataFrame, study: Study, method: str = "auto")
     """Detailed summary over every eligible row of the people the flagship
     study draws (people as in sample_study, all their eligible rows kept)."""
     rows = eligible(claims, study)
-    drawn = draw_people(rows, study, method=method)
-    kept = rows_of_roster(rows, drawn, null_safe=True)
-    return detailed_summary(kept)
-
-
-def draw_people(rows: DataFrame, study: Study, method: str = "auto") -> DataFrame:
-    """The people the flagship study draws from already-eligible rows."""
-    people = rows.select("report_year", *PERSON).distinct()
-    ranked = people.withColumn("_prio", person_priority(study.seed, ["report_year"]))
-    return lowest_n(ranked, ["report_year"], "_prio", study.n, ties=list(PERSON), method=method).select(
-        "report_year", *PERSON
-    )
+    return detailed_summary(drawn_rows(rows, study.n, study.seed, null_safe=True, method=method))
 
 
 def classify_claims(raw: DataFrame, crosswalk: DataFrame, years=STUDY_YEARS) -> DataFrame:
@@ -119,8 +108,7 @@ def classified_study(raw: DataFrame, crosswalk: DataFrame, study: Study, method:
     """Classify, draw ``n`` people per report year with all their classified
     services, and summarise by canonical procedure."""
     classified = classify_any_version(raw, crosswalk).where(F.col("report_year").isin(list(study.years)))
-    roster = sample_roster(classified, study.n, study.seed, method=method)
-    return canonical_summary(rows_of_roster(classified, roster))
+    return canonical_summary(drawn_rows(classified, study.n, study.seed, method=method))
 
 
 def classified_one_record_study(
@@ -204,7 +192,8 @@ def one_record_bias(claims: DataFrame, study: Study, method: str = "auto") -> Da
     one = sample.groupBy("report_year").agg(
         F.count(F.lit(1)).alias("sampled_people"), total_amount().alias("one_record_total")
     )
-    full_rows = rows_of_roster(rows, sample.select("report_year", *PERSON), null_safe=True)
+    sampled = sample.select("report_year", *PERSON, person_priority(study.seed, ["report_year"]).alias("_prio"))
+    full_rows = rows_of_drawn(rows, draw_cutoffs(sampled), study.seed, null_safe=True)
     full = full_rows.groupBy("report_year").agg(
         total_amount().alias("full_total"), F.count(F.lit(1)).alias("full_services")
     )

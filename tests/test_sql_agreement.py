@@ -35,3 +35,38 @@ def test_small_sample_matches_sql(spark, sf001):
     for method in ("window", "bucket"):
         df = sample_study(claims, Study(n=100, seed="7"), method=method)
         assert_same_bag(df, sql_text("sample_study", n=100, seed="7"), sf001)
+
+
+@pytest.mark.parametrize("name", [
+    "sample_full_history", "sample_distinct_history", "sample_roster", "full_history_summary", "one_record_bias",
+    "classified_study", "classified_one_record_study", "sample_one_record", "sample_per_insurer",
+    "sample_vs_population", "adequate_sample_size",
+])
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_small_draws_match_sql(spark, name, where):
+    """Draws of 40 people per year: real subsets, null-part people included."""
+    import os
+
+    from actuaria.plans import estimation, study
+    from actuaria.operators import sampling
+    from actuaria.sources.tables import read_table
+    from actuaria.study import STUDY_YEARS, Study
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], where)
+    claims = read_table(spark, d, "claims")
+    raw, cw = read_table(spark, d, "claims_raw"), read_table(spark, d, "crosswalk")
+    s = Study(n=40, seed="9")
+    build = {
+        "sample_full_history": lambda: sampling.sample_full_history(claims, 40, "9", STUDY_YEARS),
+        "sample_distinct_history": lambda: sampling.sample_distinct_history(claims, 40, "9", STUDY_YEARS),
+        "sample_roster": lambda: sampling.sample_roster(claims, 40, "9", STUDY_YEARS),
+        "full_history_summary": lambda: study.full_history_summary(claims, s),
+        "one_record_bias": lambda: study.one_record_bias(claims, s),
+        "classified_study": lambda: study.classified_study(raw, cw, s),
+        "classified_one_record_study": lambda: study.classified_one_record_study(raw, cw, s.with_(years=(2020, 2021, 2022))),
+        "sample_one_record": lambda: sampling.sample_one_record(claims, s),
+        "sample_per_insurer": lambda: sampling.sample_per_insurer(claims, s),
+        "sample_vs_population": lambda: study.sample_vs_population(claims, s),
+        "adequate_sample_size": lambda: estimation.adequate_sample_size(claims, s),
+    }[name]
+    assert_same_bag(build(), sql_text(name, n=40, history_n=40, seed="9"), d)
