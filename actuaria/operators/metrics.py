@@ -221,3 +221,18 @@ def approx_top_activities(claims: DataFrame, study: Study | None = None, share:
         .where(F.col("activity_code").isNotNull() & (F.col("approx_services") >= F.lit(share) * F.col("_total")))
         .select("report_year", "activity_code", "approx_services")
     )
+
+
+def late_reported_cost(claims: DataFrame, study: Study | None = None, years=range(2018, 2023)) -> DataFrame:
+    """Eligible services and spend per service year and rule, with the part
+    reported in a later report year: how late reporting moves cost out of
+    the year the service happened in.  Services dated in ``years`` count,
+    whatever their report year."""
+    rows = eligible(claims, (study or Study()).with_(years=None)).where(year_range("service_date", years))
+    late = F.col("report_year") > F.year("service_date")
+    return rows.groupBy(F.year("service_date").alias("service_year"), "rule_code").agg(
+        F.count(F.lit(1)).alias("services"),
+        total_amount(),
+        F.count(F.when(late, 1)).alias("late_services"),
+        F.sum(F.when(late, F.col("amount").cast(MONEY))).cast(MONEY).alias("late_amount"),
+    )

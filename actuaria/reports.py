@@ -246,6 +246,10 @@ def classification_coverage(spark, d):
     return met.classification_coverage(_claims(spark, d))
 
 
+def late_reported_cost(spark, d):
+    return met.late_reported_cost(_claims(spark, d))
+
+
 def approx_distinct_people(spark, d):
     return met.approx_distinct_people(_claims(spark, d))
 
