@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import year_range
+from actuaria.operators.ranks import values_at_quantiles
 from actuaria.operators.summary import MONEY, annual_spend_per_person, total_amount
 from actuaria.study import PERSON, Study
 
@@ -191,19 +192,24 @@ def approx_distinct_people(claims: DataFrame, study: Study | None = None, rsd: f
     )
 
 
-def approx_amount_quantiles(claims: DataFrame, study: Study | None = None, accuracy: int = 10_000) -> DataFrame:
-    """Median and upper percentiles of amounts per rule and year (GK sketch).
+def approx_amount_quantiles(claims: DataFrame, study: Study | None = None) -> DataFrame:
+    """Median and upper percentiles of amounts per rule and year.
 
-    ``accuracy`` 10,000 bounds the rank error by 1/10,000, well inside the
-    one-point tolerance; the values returned are amounts of the group.
+    Each is the smallest amount of the group whose share of amounts at or
+    below it reaches the target, found exactly by ``values_at_quantiles``
+    (histogram, then one bin ranked), so no group is sorted whole and the
+    answer is exact rather than sketched.
     """
     rows = eligible(claims, study or Study()).where(F.col("amount").isNotNull())
-    q = F.percentile_approx(F.col("amount"), [0.5, 0.9, 0.99], accuracy)
-    g = rows.groupBy("report_year", "rule_code").agg(F.count(F.lit(1)).alias("amounts"), q.alias("_q"))
-    return g.select(
-        "report_year", "rule_code", "amounts",
-        *[F.col("_q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
-    )
+    keys = ["report_year", "rule_code"]
+    at = values_at_quantiles(rows, keys, "amount", [0.5, 0.9, 0.99])
+    wide = at.groupBy(*keys).agg(
+        F.first("c").alias("amounts"),
+        *[F.max(F.when(F.col("q") == q, F.col("value_at"))).alias(n)
+          for q, n in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))],
+    )
+    return wide.select(*keys, F.col("amounts").cast("bigint").alias("amounts"),
+                       *[F.col(n).cast("decimal(18,2)").alias(n) for n in ("p50", "p90", "p99")])
 
 
 def approx_top_activities(claims: DataFrame, study: Study | None = None, share: float = 0.01) -> DataFrame:

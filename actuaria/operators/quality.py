@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actuaria.functions.columns import service_year, utc_date
+from actuaria.operators.ranks import values_at_quantiles
 from actuaria.operators.summary import MONEY, total_amount
 from actuaria.study import PERSON
 
@@ -217,38 +218,16 @@ def amount_outliers(df: DataFrame, min_rows: int = 20, factor: int = 10) -> Data
 
     The median is the exact lower median (position ceil(c/2)) of the
     positive amounts of a code, over one copy of each claim, for codes with
-    at least ``min_rows`` of them.  A hot code (one consultation holds a
-    tenth of all rows) is never ranked in one task: amounts are binned on a
-    fine log scale, a small per-(code, bin) histogram locates the bin holding
-    the median, and only that bin's distinct amounts are ranked.
+    at least ``min_rows`` of them.  It comes from ``values_at_quantiles``,
+    so a hot code (one consultation holds a tenth of all rows) is never
+    sorted in one task.
     """
-    from pyspark.sql import Window
-
     # Copies of a claim are identical, so one row per claim_id of just the
     # three needed columns is enough; the de-duplication shuffles only them.
     once = df.select("claim_id", "activity_code", "amount").dropDuplicates(["claim_id"])
-    pos = once.where(F.col("activity_code").isNotNull() & (F.col("amount") > 0)).select(
-        "activity_code", "amount",
-        F.floor(F.log10(F.col("amount").cast("double")) * 200).cast("int").alias("_bin"),
-    )
-    hist = pos.groupBy("activity_code", "_bin").agg(F.count(F.lit(1)).alias("_cnt"))
-    per_code = Window.partitionBy("activity_code")
-    running = per_code.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (
-        hist.withColumn("_c", F.sum("_cnt").over(per_code))
-        .withColumn("_upto", F.sum("_cnt").over(running))
-        .withColumn("_k", F.ceil(F.col("_c") / 2))
-    )
-    edge = hist.where(
-        (F.col("_c") >= min_rows) & (F.col("_upto") - F.col("_cnt") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))
-    ).select("activity_code", "_bin", (F.col("_k") - (F.col("_upto") - F.col("_cnt"))).alias("_need"))
-    vals = pos.join(edge, ["activity_code", "_bin"]).groupBy("activity_code", "_need", "amount").agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    w = Window.partitionBy("activity_code").orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vals = vals.withColumn("_cum", F.sum("_m").over(w))
-    med = vals.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_m") < F.col("_need"))).select(
-        "activity_code", F.col("amount").alias("median_amount")
+    pos = once.where(F.col("activity_code").isNotNull() & (F.col("amount") > 0))
+    med = values_at_quantiles(pos, ["activity_code"], "amount", [0.5], min_count=min_rows).select(
+        "activity_code", F.col("value_at").alias("median_amount")
     )
     j = once.join(med, "activity_code")
     return j.where(F.col("amount") > F.col("median_amount") * factor).select(

@@ -8,8 +8,9 @@ depends only on the data and the seed, never on partitioning or retries.
 Scale notes
 -----------
 * Picking one row per person is an aggregate (``min`` over a struct led by
-  the row priority).  Spark aggregates partially before the shuffle, so a hot
-  person holding a third of all rows still sends one row per task.
+  the row priority, one per seed when several draws share a scan).  Spark
+  aggregates partially before the shuffle, so a hot person holding a third
+  of all rows still sends one row per task.
 * Keeping the ``n`` lowest priorities per year never sorts a whole year in
   one task.  Priorities are bucketed by their leading hex digits; a tiny
   per-(group, bucket) count table (groups x 16**digits rows, a bound fixed by
@@ -17,6 +18,10 @@ Scale notes
   wholly inside the first ``n`` pass without sorting, and only the one
   boundary bucket per group is ranked.  For small ``n`` a window with a
   per-task group limit is cheaper and is used instead.
+* Fetching every row of the drawn people never joins the fact table to the
+  roster: a person is drawn exactly when their draw key is at most the
+  group's cutoff key, so rows are filtered in place against a one-row-per-
+  group broadcast table.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import priority, year_start
+from actuaria.operators.joins import null_safe_join
 from actuaria.session import materialize
 from actuaria.study import PERSON, Study
 
@@ -42,17 +48,6 @@ SAMPLE_COLUMNS = (
 )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    out = left.join(right, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out
-    return out.drop(*[right[c] for c in cols])
-
-
 def lowest_n(
     df: DataFrame,
     groups: Sequence[str],
@@ -103,7 +98,7 @@ def lowest_n(
         .where(F.col("_before") < F.col("_n"))
         .select(*keys, "_before", "_n", (F.col("_before") + F.col("_cnt") <= F.col("_n")).alias("_whole"))
     )
-    joined = _null_safe_join(bucketed, F.broadcast(bounds), keys, "inner")
+    joined = null_safe_join(bucketed, F.broadcast(bounds), keys, "inner")
     whole = joined.where(F.col("_whole"))
     edge = joined.where(~F.col("_whole"))
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -113,20 +108,6 @@ def lowest_n(
     return whole.unionByName(edge).select(*df.columns)
 
 
-def one_row_per_group(df: DataFrame, groups: Sequence[str], row_prio: Column, columns: Sequence[str]) -> DataFrame:
-    """One whole row per group: the row with the lowest ``row_prio``.
-
-    Written as ``min(struct(priority, columns...))`` so that Spark combines
-    partially before the shuffle (skew-safe), instead of a window that would
-    put every row of a hot key into one task.
-    """
-    groups = list(groups)
-    others = [c for c in columns if c not in groups]
-    packed = F.struct(row_prio.alias("_row_prio"), *[F.col(c) for c in others])
-    picked = df.groupBy(*groups).agg(F.min(packed).alias("_pick"))
-    return picked.select(*groups, *[F.col("_pick")[c].alias(c) for c in others], F.col("_pick._row_prio").alias("_row_prio"))
-
-
 def person_priority(seed: str, groups: Sequence[str]) -> Column:
     """Draw priority of a person within its group (year, or year and insurer)."""
     return priority(seed, "person", *groups, *PERSON)
@@ -234,7 +215,7 @@ def rows_of_roster(rows: DataFrame, roster: DataFrame, null_safe: bool = False)
     keys = ["report_year", *PERSON]
     r = roster.select(*keys)
     if null_safe:
-        return _null_safe_join(rows, r, keys, "left_semi")
+        return null_safe_join(rows, r, keys, "left_semi")
     return rows.join(r, keys, "left_semi")
 
 
