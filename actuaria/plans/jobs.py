@@ -26,7 +26,7 @@ from actuaria.operators.summary import (
     person_activity_spend,
     population_summary,
 )
-from actuaria.plans.study import size_samples, sized_summary
+from actuaria.plans.study import classified_one_record_sample, size_samples, sized_summary
 from actuaria.session import materialize
 from actuaria.sources.catalog import drop_table, replace_table, truncate_table, write_path
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CLAIMS_SCHEMA, CROSSWALK_SCHEMA, require_columns
@@ -91,6 +91,19 @@ def run_classified_study(
     return _read(spark, f"{out}/summary")
 
 
+def run_classified_one_record_study(
+    spark: SparkSession, raw: DataFrame, crosswalk: DataFrame, out: str, study: Study
+) -> DataFrame:
+    """Per-year samples of one classified service per person and per-year
+    canonical summaries; returns the stored summaries of all years."""
+    require_columns(raw, CLAIMS_RAW_SCHEMA, "claims_raw")
+    require_columns(crosswalk, CROSSWALK_SCHEMA, "crosswalk")
+    write_path(classified_one_record_sample(raw, crosswalk, study), f"{out}/sample", ["report_year"])
+    summary = canonical_summary(_read(spark, f"{out}/sample"))
+    write_path(summary, f"{out}/summary", ["year_start"])
+    return _read(spark, f"{out}/summary").select(*summary.columns)
+
+
 def run_cohort_extract(spark: SparkSession, claims: DataFrame, out: str, study: Study | None = None) -> DataFrame:
     """Store the eligible services of the study years, partitioned by year."""
     require_columns(claims, CLAIMS_SCHEMA, "claims")

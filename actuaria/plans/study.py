@@ -111,19 +111,34 @@ def classified_study(raw: DataFrame, crosswalk: DataFrame, study: Study, method:
     return canonical_summary(drawn_rows(classified, study.n, study.seed, method=method))
 
 
-def classified_one_record_study(
+CLASSIFIED_SAMPLE_COLUMNS = (
+    "report_year", "id_type", "id_number", "insurer_code", "regime", "amount",
+    "canonical_code", "rule_code", "rule_name",
+)
+
+
+def classified_one_record_sample(
     raw: DataFrame, crosswalk: DataFrame, study: Study, method: str = "auto"
 ) -> DataFrame:
-    """Classify, draw ``n`` people per report year with one classified
-    service each, and summarise by canonical procedure."""
+    """``n`` people per report year with one classified service each.
+
+    The kept service has the lowest MD5 of 'seed/row/claim_id/canonical_code'
+    (a claim matched to two procedures is two candidates), ties broken by
+    rule code and name.
+    """
     classified = classify_any_version(raw, crosswalk).where(F.col("report_year").isin(list(study.years)))
-    cols = ("report_year", "id_type", "id_number", "insurer_code", "regime", "amount",
-            "canonical_code", "rule_code", "rule_name")
-    one = draw_one_record(
+    return draw_one_record(
         classified, study.n, study.seed, row_parts=("claim_id", "canonical_code"),
-        columns=cols, row_ties=("rule_code", "rule_name"), method=method,
+        columns=CLASSIFIED_SAMPLE_COLUMNS, row_ties=("rule_code", "rule_name"), method=method,
     )
-    return canonical_summary(one)
+
+
+def classified_one_record_study(
+    raw: DataFrame, crosswalk: DataFrame, study: Study, method: str = "auto"
+) -> DataFrame:
+    """Classify, draw ``n`` people per report year with one classified
+    service each, and summarise by canonical procedure."""
+    return canonical_summary(classified_one_record_sample(raw, crosswalk, study, method=method))
 
 
 def _per_year_sample_totals(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:

@@ -132,7 +132,8 @@ def classified_study(spark: SparkSession, d: str) -> DataFrame:
 
 def classified_one_record_study(spark: SparkSession, d: str) -> DataFrame:
     study = Study(years=(2020, 2021, 2022), n=HISTORY_N, seed=SEED)
-    return st.classified_one_record_study(_raw(spark, d), _crosswalk(spark, d), study)
+    out = scratch_path(spark, "classified_one_record_study")
+    return jobs.run_classified_one_record_study(spark, _raw(spark, d), _crosswalk(spark, d), out, study)
 
 
 def reclassify_year(spark: SparkSession, d: str) -> DataFrame:
