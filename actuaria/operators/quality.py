@@ -74,9 +74,18 @@ def claims_profile(df: DataFrame) -> DataFrame:
     One pass: the columns are unpivoted into (column, value) pairs and
     aggregated; distinct counts come from a de-duplicated pair set.
     """
-    cols = df.columns
+    from pyspark.sql import types as T
+
+    def as_text(field):
+        # Instants become epoch microseconds, so no time zone can merge two
+        # of them; every other type's text form is exact.
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            return F.unix_micros(c.cast("timestamp")).cast("string")
+        return c.cast("string")
+
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in df.schema.fields
     ])).alias("p")).select("p.*")
     counts = pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -11,6 +11,7 @@ from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CROSSWALK_SCHEMA
 from actuaria.study import DEFAULT_LABEL
 
 
+# Made-up raw services and crosswalk rows for the test.
 def raw(spark, codes, amount="10.00"):
     rows = [(f"c{i}", 2020, datetime.date(2020, 5, 1), "CC", "1", "EPS002", "C", 2, code, decimal.Decimal(amount),
              datetime.datetime(2020, 6, 1)) for i, code in enumerate(codes)]

@@ -16,6 +16,7 @@ from actuaria.study import Study
 D = decimal.Decimal
 
 
+# Made-up claims for the test; not real people or services.
 def claim(cid, year=2018, id_type="CC", number="1", insurer="EPS002", regime="C", record_type=2, amount="10.00",
           rule="NT1"):
     return (cid, year, datetime.date(year, 3, 1), id_type, number, insurer, "Insurer", regime, record_type, "A1",

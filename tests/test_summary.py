@@ -18,6 +18,7 @@ from actuaria.sources.tables import CLAIMS_SCHEMA, read_table
 D = decimal.Decimal
 
 
+# Made-up claims for the test; not real people or services.
 def row(cid, amount, rule="NT1", name="Name"):
     return (cid, 2019, datetime.date(2019, 1, 2), "CC", "9", "EPS005", "Ins", "C", 5, "A1", name, "Desc",
             "PROCEDIMIENTO", rule, None if rule is None else "Rule", None if amount is None else D(amount),

@@ -49,6 +49,7 @@ def test_describe(spark, sf001):
 def test_ingest_refuses_bad_file_and_reruns_once(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="ingest-")
     good = f"{sf001}/claims.parquet"
+    # A deliberately mistyped delivery, made up for the test.
     bad = os.path.join(scratch, "bad.parquet")
     read_table(spark, sf001, "claims").withColumn("amount", F.col("amount").cast("double")).write.parquet(bad)
     target = os.path.join(scratch, "table")
