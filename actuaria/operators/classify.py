@@ -44,7 +44,7 @@ def crosswalk_listings(crosswalk: DataFrame, versions: Sequence[str] = CODE_VERS
     )
 
 
-def _maybe_broadcast(small: DataFrame, limit: int = BROADCAST_LISTINGS) -> DataFrame:
+def maybe_broadcast(small: DataFrame, limit: int = BROADCAST_LISTINGS) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 
     The count is of a catalogue table (thousands of rows), cheap next to any
@@ -71,7 +71,7 @@ def classify_any_version(
         raw = raw.where(year_range("service_date", years))
     listings = crosswalk_listings(crosswalk, versions)
     if broadcast is None:
-        listings = _maybe_broadcast(listings)
+        listings = maybe_broadcast(listings)
     elif broadcast:
         listings = F.broadcast(listings)
     joined = raw.join(listings, raw["activity_code"] == listings["code"], "left")
@@ -101,7 +101,7 @@ def classify_one_version(
     cw = crosswalk.where(F.col(version).isNotNull()).select(
         F.col(version).alias("code"), "canonical_code", "rule_code", "rule_name"
     )
-    cw = _maybe_broadcast(cw)
+    cw = maybe_broadcast(cw)
     joined = raw.join(cw, raw["activity_code"] == cw["code"], "left")
     return joined.select(
         *[raw[c] for c in CLASSIFIED_COLUMNS[:9]],
@@ -124,7 +124,7 @@ def unmatched_activity_codes(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.col("amount").cast("decimal(28,2)")).cast("decimal(28,2)").alias("total_amount"),
     )
-    listed = F.broadcast(listed_codes(crosswalk))
+    listed = maybe_broadcast(listed_codes(crosswalk))
     return per_code.join(listed, per_code["activity_code"] == listed["code"], "left_anti")
 
 
@@ -178,7 +178,7 @@ def stale_version_codes(raw: DataFrame, crosswalk: DataFrame, in_force: dict = V
         F.struct(F.col(v).alias("code"), F.lit(v).alias("version")) for v in versions
     ])).alias("s")).select("s.*").where(F.col("code").isNotNull()).distinct()
     per_code = flags.groupBy("code").agg(F.collect_set("version").alias("versions"))
-    per_code = _maybe_broadcast(per_code)
+    per_code = maybe_broadcast(per_code)
     r = raw.where(year_range("service_date", years)).withColumn("service_year", F.year("service_date"))
     force = F.element_at(
         F.create_map(*[x for y in years for x in (F.lit(y), F.lit(in_force[y]))]), F.col("service_year")
@@ -204,7 +204,7 @@ def claims_rule_mismatch(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     candidates = crosswalk_listings(crosswalk).groupBy("code").agg(
         F.array_sort(F.collect_set("rule_code")).alias("crosswalk_rules")
     )
-    candidates = _maybe_broadcast(candidates)
+    candidates = maybe_broadcast(candidates)
     per = claims.where(F.col("activity_code").isNotNull()).groupBy("activity_code", "rule_code").agg(
         F.count(F.lit(1)).alias("row_count")
     )

@@ -242,6 +242,7 @@ def rows_of_drawn(
     """
     groups = list(groups)
     mine = F.struct(person_priority(seed, groups).alias("p"), *[F.col(k) for k in PERSON])
+    # One row per group (a year, or a year and insurer).
     j = rows.join(F.broadcast(cutoffs), groups)
     keep = mine <= F.col("_cut")
     if not null_safe:

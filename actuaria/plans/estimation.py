@@ -31,6 +31,7 @@ def ranked_running_totals(people: DataFrame, value: str, seed: str, bucket_digit
         (F.sum("_n").over(run) - F.col("_n")).alias("_n_before"),
         (F.sum("_s").over(run) - F.col("_s")).alias("_s_before"),
     )
+    # At most years x 16**bucket_digits rows, whatever the data size.
     j = p.join(F.broadcast(b), ["report_year", "_bucket"])
     w = Window.partitionBy("report_year", "_bucket").orderBy(
         "_prio", F.col("id_type").asc_nulls_first(), F.col("id_number").asc_nulls_first()

@@ -13,6 +13,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Shuffle partitions sized at run time to about 256 MB each, and scan
+    # splits of the same size: large enough to keep task counts manageable
+    # on a 100 TB table, small enough to aggregate and sort in executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    # Streams keep every group (no row is dropped as late): RocksDB holds
+    # large state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
