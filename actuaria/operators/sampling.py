@@ -56,6 +56,7 @@ def lowest_n(
     ties: Sequence[str] = (),
     method: str = "auto",
     bucket_digits: int = BUCKET_DIGITS,
+    store: bool = True,
 ) -> DataFrame:
     """Keep, within each group, the ``n`` rows with the smallest ``prio``.
 
@@ -63,7 +64,9 @@ def lowest_n(
     ``n`` is a number, or a column that depends only on the group columns
     (one size per group, e.g. a sample-size key).  ``method`` is
     ``"window"``, ``"bucket"`` or ``"auto"`` (window up to WINDOW_LIMIT).
-    Both methods return the same rows.
+    Both methods return the same rows.  ``store=False`` skips storing the
+    candidates when they are already cheap to recompute (read from a stored
+    table with only projections on top).
     """
     groups = list(groups)
     order = [F.col(prio)] + [F.col(t).asc_nulls_first() for t in ties]
@@ -84,7 +87,8 @@ def lowest_n(
     # The candidates are read three times below (counts, whole buckets, the
     # boundary bucket); storing them once in the shared folder computes them
     # once and cuts the lineage back to the fact table.
-    df = materialize(df, "draw-candidates")
+    if store:
+        df = materialize(df, "draw-candidates")
     bucketed = df.withColumn("_bucket", F.substring(F.col(prio), 1, bucket_digits))
     keys = groups + ["_bucket"]
     # Small by construction: at most (#groups x 16**bucket_digits) rows.

@@ -76,7 +76,8 @@ def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataF
             person_priority(size_seed(study.seed, m), ["report_year"]).alias("_prio"),
         )
         cands = c if cands is None else cands.unionByName(c)
-    drawn = lowest_n(cands, ["sample_size", "report_year"], "_prio", F.col("sample_size"), ties=list(PERSON))
+    # The candidates are projections of the stored picks: no need to store them again.
+    drawn = lowest_n(cands, ["sample_size", "report_year"], "_prio", F.col("sample_size"), ties=list(PERSON), store=False)
     return drawn.select("sample_size", *SAMPLE_COLUMNS)
 
 
