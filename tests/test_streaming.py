@@ -3,7 +3,16 @@
 import os
 import tempfile
 
-from actuaria.operators.summary import population_summary
+import pytest
+
+from actuaria.operators.classify import classify_any_version
+from actuaria.operators.summary import (
+    annual_spend_per_person,
+    cohort_summary,
+    population_summary,
+    unclassified_audit,
+)
+from actuaria.sources.tables import CLAIMS_RAW_SCHEMA
 from actuaria.sources.tables import read_table
 from actuaria.streaming import jobs as stream
 from tests.conftest import bag
@@ -53,3 +62,44 @@ def test_dedup_passes_each_claim_once_across_restart(spark, sf001):
     t = spark.read.parquet(f"{out}/t")
     assert t.count() == t.select("claim_id").distinct().count()
     assert t.count() == read_table(spark, sf001, "claims").select("claim_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["cohort", "person", "audit", "load"])
+def test_aggregate_streams_equal_batch(spark, sf001, name):
+    transforms = {
+        "cohort": (stream.cohort_summary_stream, cohort_summary),
+        "person": (stream.person_spend_stream, annual_spend_per_person),
+        "audit": (stream.unclassified_audit_stream, unclassified_audit),
+        "load": (stream.load_monitor_stream, stream.load_monitor_stream),
+    }
+    streamed, batch = transforms[name]
+    src, chunks = _split(spark, sf001, 3)
+    for i, c in enumerate(chunks):
+        c.write.parquet(os.path.join(src, f"part{i}"))
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    q = stream.publish_complete(streamed(stream.read_stream(spark, src + "/*", max_files_per_trigger=2)),
+                                f"{out}/t", f"{out}/ck")
+    stream.run_to_end(q)
+    got = bag(tuple(r) for r in spark.read.parquet(f"{out}/t").collect())
+    want = bag(tuple(r) for r in batch(read_table(spark, sf001, "claims")).collect())
+    assert got == want
+
+
+def test_classify_stream_appends_once_across_restart(spark, sf001):
+    raw = read_table(spark, sf001, "claims_raw")
+    cw = read_table(spark, sf001, "crosswalk")
+    src = tempfile.mkdtemp(prefix="stream-raw-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    a, b = raw.randomSplit([1.0, 1.0], seed=5)
+    a.write.parquet(os.path.join(src, "p0"))
+
+    def run():
+        s = stream.read_stream(spark, src + "/*", schema=CLAIMS_RAW_SCHEMA)
+        stream.run_to_end(stream.append_files(stream.classify_stream(s, cw), f"{out}/t", f"{out}/ck"))
+    run()
+    run()  # a restart with nothing new adds nothing
+    b.write.parquet(os.path.join(src, "p1"))
+    run()
+    got = bag(tuple(r) for r in spark.read.parquet(f"{out}/t").collect())
+    want = bag(tuple(r) for r in classify_any_version(raw, cw).collect())
+    assert got == want
