@@ -59,88 +59,126 @@ def _study(n=STUDY_N) -> Study:
 # Samples and studies ---------------------------------------------------------
 
 def sample_study(spark: SparkSession, d: str) -> DataFrame:
+    """Flagship study: n eligible people per study year, one claim each, summarised at
+    the detailed grain and stacked over the years; stores per-year samples, per-year
+    summaries and the stacked summary."""
     return jobs.run_sample_study(spark, _claims(spark, d), scratch_path(spark, "sample_study"), _study())
 
 
 def sample_study_by_size(spark: SparkSession, d: str) -> DataFrame:
+    """The flagship study repeated for 0.5, 1, 2 and 4 million people per year, each
+    size its own draw, to judge which sample size suffices; stores one stacked summary
+    per size."""
     out = scratch_path(spark, "sample_study_by_size")
     return jobs.run_sample_study_by_size(spark, _claims(spark, d), out, _study(), SIZES)
 
 
 def sample_one_record(spark: SparkSession, d: str) -> DataFrame:
+    """The flagship study's stored sample: n eligible people per year with one whole
+    claim each, one table partition per year."""
     out = scratch_path(spark, "sample_one_record")
     catalog.write_path(smp.sample_one_record(_claims(spark, d), _study()), out, ["report_year"])
     return spark.read.parquet(out).select(*smp.SAMPLE_COLUMNS)
 
 
 def sample_per_insurer(spark: SparkSession, d: str) -> DataFrame:
+    """n eligible people per year within each study insurer, one claim each, for
+    insurer-level premium studies."""
     return smp.sample_per_insurer(_claims(spark, d), _study())
 
 
 def sample_roster(spark: SparkSession, d: str) -> DataFrame:
+    """n distinct people per report year drawn from all services: the roster that full-
+    history samples are built on."""
     return smp.sample_roster(_claims(spark, d), HISTORY_N, SEED, STUDY_YEARS)
 
 
 def sample_full_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every service of the year of each roster person, repeats kept: the true annual
+    use of sampled people; stored per year."""
     out = scratch_path(spark, "sample_full_history")
     catalog.write_path(smp.sample_full_history(_claims(spark, d), HISTORY_N, SEED, STUDY_YEARS), out, ["report_year"])
     return spark.read.parquet(out).select(*smp.FULL_HISTORY_COLUMNS)
 
 
 def sample_distinct_history(spark: SparkSession, d: str) -> DataFrame:
+    """The full-history sample with rows identical in every column collapsed to one."""
     return smp.sample_distinct_history(_claims(spark, d), HISTORY_N, SEED, STUDY_YEARS)
 
 
 def full_history_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Detailed summary over all eligible services of the people the flagship study
+    draws, instead of one claim each."""
     return st.full_history_summary(_claims(spark, d), _study())
 
 
 def one_record_bias(spark: SparkSession, d: str) -> DataFrame:
+    """Per year, the one-claim sample's spend against the full eligible spend of the
+    same people: how much one claim per person misses."""
     return st.one_record_bias(_claims(spark, d), _study())
 
 
 def sample_vs_population(spark: SparkSession, d: str) -> DataFrame:
+    """Per year, the flagship sample's spend expanded to the population against the
+    eligible population's actual spend."""
     return st.sample_vs_population(_claims(spark, d), _study())
 
 
 def sample_size_error(spark: SparkSession, d: str) -> DataFrame:
+    """The expansion error of the one-claim sample for each candidate sample size."""
     return st.sample_size_error(_claims(spark, d), _study(), SIZES)
 
 
 def adequate_sample_size(spark: SparkSession, d: str) -> DataFrame:
+    """Smallest size on a doubling ladder (100, 200, 400, ...) whose mean annual spend
+    per person is within 2% of the population's."""
     return est.adequate_sample_size(_claims(spark, d), _study())
 
 
 def bootstrap_spend_interval(spark: SparkSession, d: str) -> DataFrame:
+    """Bootstrap confidence interval of mean annual spend per sampled person, per study
+    year."""
     return est.bootstrap_spend_interval(_claims(spark, d), _study())
 
 
 def repeated_persons(spark: SparkSession, d: str) -> DataFrame:
+    """People appearing twice in a year of the one-claim sample; a correct draw gives no
+    rows."""
     return qa.repeated_persons(smp.sample_one_record(_claims(spark, d), _study()))
 
 
 # Classification ----------------------------------------------------------------
 
 def classify_claims(spark: SparkSession, d: str) -> DataFrame:
+    """Raw services of 2018-2022 classified through the crosswalk (any catalogue
+    version, every match kept, labels defaulted); stores the classified table."""
     return jobs.run_classification(spark, _raw(spark, d), _crosswalk(spark, d), scratch_path(spark, "classify"))
 
 
 def classified_study(spark: SparkSession, d: str) -> DataFrame:
+    """Classify raw services, draw n people per report year with all their classified
+    services, and summarise spend by canonical procedure."""
     out = scratch_path(spark, "classified_study")
     return jobs.run_classified_study(spark, _raw(spark, d), _crosswalk(spark, d), out, _study(HISTORY_N))
 
 
 def classified_one_record_study(spark: SparkSession, d: str) -> DataFrame:
+    """Classify raw services, draw n people per report year (2020-2022) with one
+    classified service each, and summarise by canonical procedure."""
     study = Study(years=(2020, 2021, 2022), n=HISTORY_N, seed=SEED)
     out = scratch_path(spark, "classified_one_record_study")
     return jobs.run_classified_one_record_study(spark, _raw(spark, d), _crosswalk(spark, d), out, study)
 
 
 def reclassify_year(spark: SparkSession, d: str) -> DataFrame:
+    """Report year 2022 reclassified against the 2022 catalogue column only, replacing
+    earlier labels."""
     return cls.classify_one_version(_raw(spark, d), _crosswalk(spark, d), 2022, "code_202202")
 
 
 def canonical_population_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Spend and frequency of every classified raw service by year, insurer, regime,
+    rule and canonical procedure, fan-out copies included."""
     classified = cls.classify_any_version(_raw(spark, d), _crosswalk(spark, d))
     out = scratch_path(spark, "canonical_population_summary")
     catalog.write_path(summ.canonical_summary(classified, with_rule_name=True), out)
@@ -148,212 +186,287 @@ def canonical_population_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unmatched_activity_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Raw activity codes that no catalogue version lists, with their rows and spend."""
     return cls.unmatched_activity_codes(_raw(spark, d), _crosswalk(spark, d))
 
 
 def crosswalk_split_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Codes listed under more than one canonical procedure, which make classification
+    multiply claims."""
     return cls.crosswalk_split_codes(_crosswalk(spark, d))
 
 
 def crosswalk_version_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Procedures added, removed, changed or kept between consecutive catalogue
+    versions."""
     return cls.crosswalk_version_changes(_crosswalk(spark, d))
 
 
 def stale_version_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Raw services coded with a catalogue version other than the one in force in their
+    service year."""
     return cls.stale_version_codes(_raw(spark, d), _crosswalk(spark, d))
 
 
 def claims_rule_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """Claims whose stored rule matches none of the crosswalk rules listed for their
+    code."""
     return cls.claims_rule_mismatch(_claims(spark, d), _crosswalk(spark, d))
 
 
 # Summaries ---------------------------------------------------------------------
 
 def population_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Cost and frequency of every claims row at the detailed grain, with no filter;
+    stored."""
     return jobs.run_population_summary(spark, _claims(spark, d), scratch_path(spark, "population_summary"))
 
 
 def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Cost and frequency of all eligible services, any report year, at the detailed
+    grain; stored."""
     return jobs.run_cohort_summary(spark, _claims(spark, d), scratch_path(spark, "cohort_summary"))
 
 
 def person_activity_spend(spark: SparkSession, d: str) -> DataFrame:
+    """Eligible spend per report year, person, activity and rule: the table the
+    unclassified audit reads; stored."""
     out = scratch_path(spark, "person_activity_spend")
     catalog.write_path(summ.person_activity_spend(_claims(spark, d)), out)
     return spark.read.parquet(out)
 
 
 def unclassified_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Each eligible person's spend on activities without a service-group rule, per
+    report year; the audit table is read before it is emptied and dropped."""
     table = f"person_activity_audit_{uuid.uuid4().hex[:10]}"
     rows, _count = jobs.run_unclassified_audit(spark, _claims(spark, d), table)
     return rows
 
 
 def spend_by_insurer(spark: SparkSession, d: str) -> DataFrame:
+    """Total eligible spend per insurer name as stored."""
     return summ.spend_by_insurer(_claims(spark, d))
 
 
 def frequency_by_insurer(spark: SparkSession, d: str) -> DataFrame:
+    """Eligible services carrying a rule, per insurer code."""
     return summ.frequency_by_insurer(_claims(spark, d))
 
 
 def annual_spend_per_person(spark: SparkSession, d: str) -> DataFrame:
+    """True annual eligible spend and service counts of every person in the study years."""
     return summ.annual_spend_per_person(_claims(spark, d))
 
 
 def cohort_claims_extract(spark: SparkSession, d: str) -> DataFrame:
+    """The eligible services of the study years stored as their own table, partitioned
+    by report year, the input every sample reads."""
     return jobs.run_cohort_extract(spark, _claims(spark, d), scratch_path(spark, "cohort_extract"))
 
 
 # Actuarial figures -------------------------------------------------------------
 
 def per_capita_cost_by_rule(spark, d):
+    """Annual spend per eligible member for each service-group rule: the core figure for
+    pricing premiums."""
     return met.per_capita_cost_by_rule(_claims(spark, d))
 
 
 def rule_frequency_and_severity(spark, d):
+    """Uses per thousand members and average cost per use for each classified service
+    group and year."""
     return met.rule_frequency_and_severity(_claims(spark, d))
 
 
 def yearly_spend_growth(spark, d):
+    """Year-over-year change in eligible spend for each service-group rule."""
     return met.yearly_spend_growth(_claims(spark, d))
 
 
 def insurer_year_share(spark, d):
+    """Each study insurer's share of the year's eligible spend, with its people."""
     return met.insurer_year_share(_claims(spark, d))
 
 
 def top_activities_by_spend(spark, d):
+    """The ten activities with the highest eligible spend in each study year."""
     return met.top_activities_by_spend(_claims(spark, d))
 
 
 def top_cost_persons(spark, d):
+    """The hundred people with the highest eligible annual spend in each study year."""
     return met.top_cost_persons(_claims(spark, d))
 
 
 def eligible_population_by_year(spark, d):
+    """Size of the sampling frame: eligible people, services and spend per study year
+    and insurer."""
     return met.eligible_population_by_year(_claims(spark, d))
 
 
 def person_year_retention(spark, d):
+    """How many eligible people of a year were also eligible the year before."""
     return met.person_year_retention(_claims(spark, d))
 
 
 def monthly_service_trend(spark, d):
+    """Monthly eligible services and spend by service-group rule, by date of service."""
     return met.monthly_service_trend(_claims(spark, d))
 
 
 def classification_coverage(spark, d):
+    """Share of eligible services and spend that carry a service-group rule, by year and
+    activity type."""
     return met.classification_coverage(_claims(spark, d))
 
 
 def late_reported_cost(spark, d):
+    """Eligible services and spend per service year and rule, with the part reported in
+    a later report year."""
     return met.late_reported_cost(_claims(spark, d))
 
 
 def approx_distinct_people(spark, d):
+    """Estimated distinct eligible people per study year and insurer (HyperLogLog), for
+    when exact counting is too costly."""
     return met.approx_distinct_people(_claims(spark, d))
 
 
 def approx_amount_quantiles(spark, d):
+    """Median and upper percentiles of billed amounts per service-group rule and study
+    year."""
     return met.approx_amount_quantiles(_claims(spark, d))
 
 
 def approx_top_activities(spark, d):
+    """Activity codes holding at least one percent of a study year's eligible services."""
     return met.approx_top_activities(_claims(spark, d))
 
 
 # Quality audits ----------------------------------------------------------------
 
 def row_count(spark, d):
+    """Rows of the claims table, repeats included."""
     return qa.row_count(_claims(spark, d))
 
 
 def rows_by_service_year(spark, d):
+    """Claims per calendar year of service, including rows without a service date."""
     return qa.rows_by_service_year(_claims(spark, d))
 
 
 def rows_per_person(spark, d):
+    """Services per person and report year over all claims."""
     return qa.rows_per_person(_claims(spark, d))
 
 
 def distinct_person_count(spark, d):
+    """Exact distinct people per report year, people with a missing document part
+    included."""
     return qa.distinct_person_count(_claims(spark, d))
 
 
 def person_lookup(spark, d):
+    """One document number's services under each document type, to spot-check a person."""
     return qa.person_lookup(_claims(spark, d), LOOKUP_NUMBER)
 
 
 def duplicate_claim_rows(spark, d):
+    """Service lines loaded more than once and the money they add to every sum."""
     return qa.duplicate_claim_rows(_claims(spark, d))
 
 
 def claims_profile(spark, d):
+    """Null and exact distinct-value counts for every column of the claims table."""
     return qa.claims_profile(_claims(spark, d))
 
 
 def service_report_year_gap(spark, d):
+    """Report year against service year, to see services reported in a later year."""
     return qa.service_report_year_gap(_claims(spark, d))
 
 
 def rows_by_load_year(spark, d):
+    """When each report year's services reached the warehouse (UTC load year), exposing
+    late loads."""
     return qa.rows_by_load_year(_claims(spark, d))
 
 
 def amount_anomalies_by_year(spark, d):
+    """Missing, zero and negative billed amounts per report year."""
     return qa.amount_anomalies_by_year(_claims(spark, d))
 
 
 def amount_outliers(spark, d):
+    """Service lines billed more than ten times the median amount of their activity
+    code."""
     return qa.amount_outliers(_claims(spark, d))
 
 
 def persons_with_several_insurers(spark, d):
+    """People billed through more than one insurer within a report year."""
     return qa.persons_with_several_insurers(_claims(spark, d))
 
 
 def shared_id_numbers(spark, d):
+    """Document numbers used with more than one document type: why a person needs both
+    parts."""
     return qa.shared_id_numbers(_claims(spark, d))
 
 
 def insurer_name_variants(spark, d):
+    """Insurer codes written with more than one name, which split detailed summaries."""
     return qa.insurer_name_variants(_claims(spark, d))
 
 
 def activity_label_conflicts(spark, d):
+    """Activity codes carrying more than one name or rule in the claims table."""
     return qa.activity_label_conflicts(_claims(spark, d))
 
 
 def activity_catalog(spark, d):
+    """One reference row per activity code with its prevailing name, description, type
+    and rule."""
     return qa.activity_catalog(_claims(spark, d))
 
 
 def describe_claims(spark, d):
+    """Column names and types of the claims table: the schema check run before each
+    study."""
     return describe(_claims(spark, d))
 
 
 def preview_claims(spark, d):
+    """A handful of claims rows to eyeball the table's content."""
     return _claims(spark, d).limit(PREVIEW_ROWS)
 
 
 # Models ------------------------------------------------------------------------
 
 def rule_classifier(spark, d):
+    """Service-group rules predicted for every procedure code from its billed names, to
+    classify unruled procedures."""
     return ml.rule_classifier(_claims(spark, d))
 
 
 def next_year_cost_model(spark, d):
+    """Predicted 2022 eligible spend of each person eligible in 2021, learnt from
+    earlier consecutive years."""
     return ml.next_year_cost_model(_claims(spark, d))
 
 
 def activity_cost_clusters(spark, d):
+    """Activity codes grouped into clusters of similar cost and use, to simplify rate
+    tables."""
     return ml.activity_cost_clusters(_claims(spark, d))
 
 
 # Tables and loads --------------------------------------------------------------
 
 def ingest_claims(spark, d):
+    """Delivered claims files loaded under the declared schema, refusing mismatching
+    files; partitioned by report year."""
     loaded, _refused = catalog.ingest_files(spark, [f"{d}/claims.parquet"], scratch_path(spark, "ingest"))
     return loaded
 
@@ -387,31 +500,39 @@ def _stream_aggregate(spark, d, transform, purpose):
 
 
 def streaming_population_summary(spark, d):
+    """The population summary kept current while claims arrive as a stream."""
     return _stream_aggregate(spark, d, stream.population_summary_stream, "stream_population_summary")
 
 
 def streaming_cohort_summary(spark, d):
+    """The eligible-cohort summary kept current while claims arrive as a stream."""
     return _stream_aggregate(spark, d, stream.cohort_summary_stream, "stream_cohort_summary")
 
 
 def streaming_person_spend(spark, d):
+    """Running annual eligible spend per person as claims arrive."""
     return _stream_aggregate(spark, d, stream.person_spend_stream, "stream_person_spend")
 
 
 def streaming_unclassified_audit(spark, d):
+    """The unclassified-spend audit kept current as claims arrive."""
     return _stream_aggregate(spark, d, stream.unclassified_audit_stream, "stream_unclassified_audit")
 
 
 def streaming_load_monitor(spark, d):
+    """Daily arrivals by report year, with late deliveries counted."""
     return _stream_aggregate(spark, d, stream.load_monitor_stream, "stream_load_monitor")
 
 
 def streaming_dedup_claims(spark, d):
+    """Each service line passed on once, repeated loads dropped, as claims arrive."""
     out = scratch_path(spark, "stream_dedup")
     return stream.run_append(spark, d, stream.dedup_stream, f"{out}/table", f"{out}/checkpoint", file_glob="claims.parquet")
 
 
 def streaming_classify_claims(spark, d):
+    """Raw services classified as they arrive and appended to the classified table
+    exactly once."""
     out = scratch_path(spark, "stream_classify")
     crosswalk = _crosswalk(spark, d)
     return stream.run_append(
