@@ -60,3 +60,11 @@ def test_ingest_refuses_bad_file_and_reruns_once(spark, sf001):
     loaded, _ = ingest_files(spark, [good, bad], target)
     assert loaded.count() == n
     assert any(d.startswith("report_year=") for d in os.listdir(target))
+
+
+def test_preview_is_a_sub_bag_of_claims(spark, sf001):
+    claims = read_table(spark, sf001, "claims")
+    p = reports.preview_claims(spark, sf001)
+    assert p.count() == min(reports.PREVIEW_ROWS, claims.count())
+    assert p.columns == claims.columns
+    assert p.exceptAll(claims).count() == 0
