@@ -38,10 +38,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _store_study(spark: SparkSession, sample: DataFrame, out: str) -> DataFrame:
-    write_path(sample, f"{out}/sample", ["report_year"])
+    write_path(sample, f"{out}/sample", ["report_year"], compact=True)
     stored = _read(spark, f"{out}/sample")
     summary = detailed_summary(stored)
-    write_path(summary, f"{out}/summary_by_year", ["year_start"])
+    write_path(summary, f"{out}/summary_by_year", ["year_start"], compact=True)
     by_year = _read(spark, f"{out}/summary_by_year")
     write_path(by_year.select(*summary.columns), f"{out}/summary")
     return _read(spark, f"{out}/summary")
@@ -62,11 +62,11 @@ def run_sample_study_by_size(
     size (one stacked table per size).  The fact table is read once for all
     sizes and every size is drawn in the same pass."""
     require_columns(claims, CLAIMS_SCHEMA, "claims")
-    write_path(size_samples(claims, study, sizes), f"{out}/sample", ["sample_size", "report_year"])
+    write_path(size_samples(claims, study, sizes), f"{out}/sample", ["sample_size", "report_year"], compact=True)
     summary = sized_summary(_read(spark, f"{out}/sample"))
-    write_path(summary, f"{out}/summary_by_year", ["sample_size", "year_start"])
+    write_path(summary, f"{out}/summary_by_year", ["sample_size", "year_start"], compact=True)
     by_year = _read(spark, f"{out}/summary_by_year")
-    write_path(by_year.select(*summary.columns), f"{out}/summary", ["sample_size"])
+    write_path(by_year.select(*summary.columns), f"{out}/summary", ["sample_size"], compact=True)
     stacked = _read(spark, f"{out}/summary")
     return stacked.select(*summary.columns)
 
@@ -98,9 +98,9 @@ def run_classified_one_record_study(
     canonical summaries; returns the stored summaries of all years."""
     require_columns(raw, CLAIMS_RAW_SCHEMA, "claims_raw")
     require_columns(crosswalk, CROSSWALK_SCHEMA, "crosswalk")
-    write_path(classified_one_record_sample(raw, crosswalk, study), f"{out}/sample", ["report_year"])
+    write_path(classified_one_record_sample(raw, crosswalk, study), f"{out}/sample", ["report_year"], compact=True)
     summary = canonical_summary(_read(spark, f"{out}/sample"))
-    write_path(summary, f"{out}/summary", ["year_start"])
+    write_path(summary, f"{out}/summary", ["year_start"], compact=True)
     return _read(spark, f"{out}/summary").select(*summary.columns)
 
 

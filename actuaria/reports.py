@@ -77,7 +77,7 @@ def sample_one_record(spark: SparkSession, d: str) -> DataFrame:
     """The flagship study's stored sample: n eligible people per year with one whole
     claim each, one table partition per year."""
     out = scratch_path(spark, "sample_one_record")
-    catalog.write_path(smp.sample_one_record(_claims(spark, d), _study()), out, ["report_year"])
+    catalog.write_path(smp.sample_one_record(_claims(spark, d), _study()), out, ["report_year"], compact=True)
     return spark.read.parquet(out).select(*smp.SAMPLE_COLUMNS)
 
 

@@ -40,13 +40,20 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def write_path(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+def write_path(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", compact: bool = False
+) -> None:
     """Write ``df`` to ``path`` replacing what is there.
 
     With partition columns, only the partitions present in ``df`` are
     replaced (dynamic partition overwrite), so a per-year rerun rewrites its
-    own years and leaves the others alone.
+    own years and leaves the others alone.  ``compact=True`` first gathers
+    each partition value into one task, giving one file per partition; use it
+    only for outputs whose size is bounded by the study's parameters
+    (samples of n people, summaries), never for data-sized tables.
     """
+    if compact and partition_by:
+        df = df.repartition(*partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
