@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import year_start
 from actuaria.operators.classify import classify_any_version
+from actuaria.operators.joins import null_safe_join
 from actuaria.operators.sampling import (
     SAMPLE_COLUMNS,
     draw_one_record,
@@ -200,6 +201,31 @@ def sample_size_error(claims: DataFrame, study: Study, sizes: Sequence[int]) ->
                                     "sample_people", "sample_total", "expanded_total", "relative_error")
 
 
+def rule_mix_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
+    """For each sample size, year and rule (null is a rule of its own), the
+    rule's share of spend in the one-claim sample against its share of the
+    eligible population's spend: how well a sample of that size reproduces
+    the mix of service groups that a premium is priced on.
+
+    Shares are of non-null amounts and null when the year's total is null or
+    zero; share_error = sample_share - population_share, with a missing side
+    counted as a share of 0.
+    """
+    def shares(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        per = df.groupBy(*keys, "rule_code").agg(F.sum(F.col("amount").cast(MONEY)).alias("_s"))
+        year_keys = [k for k in keys]
+        tot = F.sum("_s").over(Window.partitionBy(*year_keys))
+        return per.select(*keys, "rule_code", F.when(tot != 0, F.col("_s").cast("double") / tot.cast("double")).alias(name))
+
+    pop = shares(eligible(claims, study), ["report_year"], "population_share")
+    smp = shares(size_samples(claims, study, sizes), ["sample_size", "report_year"], "sample_share")
+    pop = pop.withColumn("sample_size", F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in sizes])))
+    keys = ["sample_size", "report_year", "rule_code"]
+    j = null_safe_join(pop, smp, keys, "full")
+    err = F.coalesce(F.col("sample_share"), F.lit(0.0)) - F.coalesce(F.col("population_share"), F.lit(0.0))
+    return j.select(*keys, "population_share", "sample_share", err.alias("share_error"))
+
+
 def one_record_bias(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
     """Per year, the one-claim sample's spend against the full eligible spend
     of the same people, showing how much one claim per person misses."""

@@ -129,6 +129,13 @@ def sample_size_error(spark: SparkSession, d: str) -> DataFrame:
     return st.sample_size_error(_claims(spark, d), _study(), SIZES)
 
 
+def rule_mix_error(spark: SparkSession, d: str) -> DataFrame:
+    """For each candidate sample size, year and service-group rule, the rule's
+    share of spend in the one-claim sample against its share in the eligible
+    population: whether a sample of that size reproduces the service mix."""
+    return st.rule_mix_error(_claims(spark, d), _study(), SIZES)
+
+
 def adequate_sample_size(spark: SparkSession, d: str) -> DataFrame:
     """Smallest size on a doubling ladder (100, 200, 400, ...) whose mean annual spend
     per person is within 2% of the population's."""
