@@ -105,3 +105,38 @@ def test_window_and_bucket_agree(spark, keys, n):
     for g, _ in keys:
         per_group[g] = per_group.get(g, 0) + 1
     assert len(a) == sum(min(n, c) for c in per_group.values())
+
+
+def _py_priority(seed, year, id_type, number):
+    import hashlib
+
+    def enc(v):
+        return "N" if v is None else f"{len(str(v))}:{v}"
+
+    return hashlib.md5("/".join([seed, "person", enc(year), enc(id_type), enc(number)]).encode()).hexdigest()
+
+
+def test_priority_matches_independent_md5(spark):
+    from actuaria.operators.sampling import person_priority
+
+    df = spark.createDataFrame([(2018, "CC", "12"), (2019, None, "7"), (2020, "TI", None)],
+                               "report_year int, id_type string, id_number string")
+    got = [r[0] for r in df.select(person_priority("s1", ["report_year"])).collect()]
+    assert got == [_py_priority("s1", 2018, "CC", "12"), _py_priority("s1", 2019, None, "7"),
+                   _py_priority("s1", 2020, "TI", None)]
+
+
+def test_cutoff_person_with_null_part_keeps_rows(spark):
+    from actuaria.operators.sampling import drawn_rows
+
+    people = [("CC", None), ("CC", "1"), ("TI", "1"), ("RC", None)]
+    rows = [claim(f"c{i}-{k}", id_type=t, number=num) for i, (t, num) in enumerate(people) for k in range(3)]
+    df = frame(spark, rows)
+    order = sorted(people, key=lambda p: _py_priority("42", 2018, *p))
+    for n in range(0, 5):
+        drawn = set(order[:n])
+        safe = {(r["id_type"], r["id_number"]) for r in drawn_rows(df, n, "42", null_safe=True).collect()}
+        plain = {(r["id_type"], r["id_number"]) for r in drawn_rows(df, n, "42").collect()}
+        assert safe == drawn
+        assert plain == {p for p in drawn if p[1] is not None}
+        assert drawn_rows(df, n, "42", null_safe=True).count() == 3 * len(drawn)
