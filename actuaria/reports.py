@@ -503,7 +503,10 @@ def table_lifecycle(spark, d):
 
 def _stream_aggregate(spark, d, transform, purpose):
     out = scratch_path(spark, purpose)
-    return stream.run_aggregate(spark, d, transform, f"{out}/table", f"{out}/checkpoint", file_glob="claims.parquet")
+    table = f"{purpose}_{uuid.uuid4().hex[:10]}"
+    return stream.run_aggregate(
+        spark, d, transform, f"{out}/table", f"{out}/checkpoint", file_glob="claims.parquet", table=table
+    )
 
 
 def streaming_population_summary(spark, d):

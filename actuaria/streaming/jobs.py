@@ -6,8 +6,9 @@ without losing or double-counting rows.  No watermark is used: late rows are
 never dropped, so aggregation state holds every group (use the RocksDB
 state store on a cluster; ``RECOMMENDED_STREAM_CONF``).
 
-Aggregating streams publish their complete result table after each
-micro-batch (an idempotent overwrite); row streams (de-duplication,
+Aggregating streams publish their complete result after each micro-batch,
+either as a catalog table switched to a new folder per batch (readers never
+see a partial result) or as an overwritten folder; row streams (de-duplication,
 classification) append through Spark's file sink, which commits each
 micro-batch exactly once.
 """
@@ -72,6 +73,52 @@ def publish_complete(
     return w.start()
 
 
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process wrote (an outdated published version)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def publish_table(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    table: str,
+    available_now: bool = True,
+    trigger_seconds: int = 60,
+    keep: int = 2,
+) -> StreamingQuery:
+    """Run an aggregating stream and publish its full result as catalog
+    table ``table`` after every micro-batch.
+
+    Each batch writes a new folder ``<sink>/batch=<id>`` (a replayed batch
+    rewrites its own folder), then the table is pointed at it in one catalog
+    step, so readers of the table see the previous or the new result, never
+    a partial one.  Of the folders written by this process, the newest
+    ``keep`` are kept.
+    """
+    written: list[str] = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{sink}/batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {table}")
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        if path not in written:
+            written.append(path)
+        while len(written) > keep:
+            _delete_own_folder(spark, written.pop(0))
+
+    w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
+    return w.start()
+
+
 def append_files(
     stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
 ) -> StreamingQuery:
@@ -149,11 +196,16 @@ def run_aggregate(
     schema=CLAIMS_SCHEMA,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Process every file now in ``source`` and return the published table."""
+    """Process every file now in ``source`` and return the published result:
+    catalog table ``table`` when given (versioned, switched atomically),
+    otherwise the folder ``sink`` overwritten after each batch."""
     stream = read_stream(spark, source, schema, max_files_per_trigger, file_glob)
-    q = publish_complete(transform(stream), sink, checkpoint)
-    run_to_end(q)
+    if table:
+        run_to_end(publish_table(transform(stream), sink, checkpoint, table))
+        return spark.table(table)
+    run_to_end(publish_complete(transform(stream), sink, checkpoint))
     return spark.read.parquet(sink)
 
 

@@ -103,3 +103,20 @@ def test_classify_stream_appends_once_across_restart(spark, sf001):
     got = bag(tuple(r) for r in spark.read.parquet(f"{out}/t").collect())
     want = bag(tuple(r) for r in classify_any_version(raw, cw).collect())
     assert got == want
+
+
+def test_published_table_switches_versions(spark, sf001):
+    src, chunks = _split(spark, sf001, 4)
+    out = tempfile.mkdtemp(prefix="stream-pub-")
+    for i, c in enumerate(chunks):
+        c.write.parquet(os.path.join(src, f"part{i}"))
+    q = stream.publish_table(
+        stream.population_summary_stream(stream.read_stream(spark, src + "/*", max_files_per_trigger=1)),
+        f"{out}/table", f"{out}/ck", "published_population_summary",
+    )
+    stream.run_to_end(q)
+    got = bag(tuple(r) for r in spark.table("published_population_summary").collect())
+    want = bag(tuple(r) for r in population_summary(read_table(spark, sf001, "claims")).collect())
+    assert got == want
+    # Four batches ran; only the newest two folders this run wrote remain.
+    assert len([d for d in os.listdir(f"{out}/table") if d.startswith("batch=")]) == 2
