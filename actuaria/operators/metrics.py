@@ -25,16 +25,23 @@ def _members(rows: DataFrame) -> DataFrame:
 
 
 def per_capita_cost_by_rule(claims: DataFrame, study: Study | None = None) -> DataFrame:
-    """Annual spend per eligible member for each rule and year."""
+    """Annual spend per eligible member for each rule and year.
+
+    The eligible rows are aggregated once, to one row per year, rule and
+    person (partial aggregation keeps a hot person cheap); users, members and
+    spend all come from that much smaller table.
+    """
     rows = eligible(claims, study or Study())
-    per_rule = rows.groupBy("report_year", "rule_code").agg(total_amount())
-    users = rows.select("report_year", "rule_code", *PERSON).distinct().groupBy("report_year", "rule_code").agg(
-        F.count(F.lit(1)).alias("users")
+    per_person = rows.groupBy("report_year", "rule_code", *PERSON).agg(
+        F.sum(F.col("amount").cast(MONEY)).alias("_s")
     )
-    cond = (per_rule["report_year"] == users["report_year"]) & per_rule["rule_code"].eqNullSafe(users["rule_code"])
-    j = per_rule.join(users, cond).drop(users["report_year"]).drop(users["rule_code"])
-    j = j.join(_members(rows), "report_year")
-    return j.select(
+    per_rule = per_person.groupBy("report_year", "rule_code").agg(
+        F.sum("_s").cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("users")
+    )
+    members = per_person.select("report_year", *PERSON).distinct().groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("members")
+    )
+    return per_rule.join(members, "report_year").select(
         "report_year", "rule_code", "total_amount", "users", "members",
         (F.col("total_amount").cast("double") / F.col("members").cast("double")).alias("per_capita"),
     )
@@ -81,13 +88,15 @@ def yearly_spend_growth(claims: DataFrame, study: Study | None = None, first: in
 
 
 def insurer_year_share(claims: DataFrame, study: Study | None = None) -> DataFrame:
-    """Each insurer's share of the year's eligible spend, and its people."""
+    """Each insurer's share of the year's eligible spend, and its people
+    (one aggregation to person level, then per insurer)."""
     rows = eligible(claims, study or Study())
-    money = rows.groupBy("report_year", "insurer_code").agg(total_amount())
-    people = rows.select("report_year", "insurer_code", *PERSON).distinct().groupBy(
-        "report_year", "insurer_code"
-    ).agg(F.count(F.lit(1)).alias("people"))
-    j = money.join(people, ["report_year", "insurer_code"])
+    per_person = rows.groupBy("report_year", "insurer_code", *PERSON).agg(
+        F.sum(F.col("amount").cast(MONEY)).alias("_s")
+    )
+    j = per_person.groupBy("report_year", "insurer_code").agg(
+        F.sum("_s").cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("people")
+    )
     year_total = F.sum("total_amount").over(Window.partitionBy("report_year"))
     return j.select(
         "report_year", "insurer_code", "total_amount", "people",

@@ -152,12 +152,13 @@ def _per_year_sample_totals(claims: DataFrame, study: Study, method: str = "auto
 
 
 def _population_totals(claims: DataFrame, study: Study) -> DataFrame:
-    rows = eligible(claims, study)
-    people = rows.select("report_year", *PERSON).distinct().groupBy("report_year").agg(
-        F.count(F.lit(1)).alias("population_people")
+    """Eligible people and spend per year from one aggregation to person level."""
+    per_person = eligible(claims, study).groupBy("report_year", *PERSON).agg(
+        F.sum(F.col("amount").cast(MONEY)).alias("_s")
+    )
+    return per_person.groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("population_people"), F.sum("_s").cast(MONEY).alias("population_total")
     )
-    money = rows.groupBy("report_year").agg(total_amount().alias("population_total"))
-    return people.join(money, "report_year", "full")
 
 
 def _compare(pop: DataFrame, smp: DataFrame | None) -> DataFrame:
