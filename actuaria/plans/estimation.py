@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actuaria.operators.sampling import BUCKET_DIGITS, draw_one_record, person_priority
+from actuaria.operators.sampling import BUCKET_DIGITS, lowest_n, person_priority
 from actuaria.operators.summary import annual_spend_per_person
 from actuaria.session import materialize
 from actuaria.study import PERSON, Study
@@ -100,11 +100,10 @@ def bootstrap_spend_interval(
     each task emits (year, replicate) partial sums, which Spark combines
     before the shuffle.  Percentiles are taken over the replicate means.
     """
-    spend = annual_spend_per_person(claims, study)
-    drawn = draw_one_record(
-        spend.withColumn("claim_id", F.lit(None).cast("string")), study.n, study.seed,
-        columns=("report_year", *PERSON, "total_amount"),
-    )
+    # Annual spend is already one row per person and year: rank those rows
+    # directly with the flagship study's person priorities.
+    spend = annual_spend_per_person(claims, study).withColumn("_prio", person_priority(study.seed, ["report_year"]))
+    drawn = lowest_n(spend, ["report_year"], "_prio", study.n, ties=list(PERSON))
     x = drawn.select("report_year", *PERSON, F.coalesce("total_amount", F.lit(0)).cast("double").alias("x"))
     reps = x.select("report_year", *PERSON, "x", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
     h = F.xxhash64(F.lit(study.seed), F.lit("boot"), F.col("rep"), F.col("report_year"), *[F.col(k) for k in PERSON])
