@@ -124,12 +124,15 @@ def pick_rows_for_seeds(
     row_parts: Sequence[str] = ("claim_id",),
     columns: Sequence[str] = SAMPLE_COLUMNS,
     row_ties: Sequence[str] = (),
+    person_total: bool = False,
 ) -> DataFrame:
     """One row per group and person holding, for each seed, that seed's
     picked row as struct column ``_pick<i>``.
 
     All seeds share one scan and one shuffle of the rows, so a study drawn
-    for several sample sizes still reads the fact table once.
+    for several sample sizes still reads the fact table once.  With
+    ``person_total`` the person's summed amount over all their rows is kept
+    too (``_person_total``), so population totals need no second scan.
     """
     keys = list(groups) + [k for k in PERSON if k not in groups]
     # Struct fields after the priority decide ties, so the tie columns lead.
@@ -138,6 +141,8 @@ def pick_rows_for_seeds(
         F.min(F.struct(priority(seed, "row", *row_parts).alias("_row_prio"), *[F.col(c) for c in packed])).alias(f"_pick{i}")
         for i, seed in enumerate(seeds)
     ]
+    if person_total:
+        aggs.append(F.sum(F.col("amount").cast("decimal(28,2)")).alias("_person_total"))
     return rows.groupBy(*keys).agg(*aggs)
 
 

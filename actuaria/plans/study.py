@@ -18,12 +18,13 @@ from actuaria.operators.classify import classify_any_version
 from actuaria.operators.joins import null_safe_join
 from actuaria.operators.sampling import (
     SAMPLE_COLUMNS,
-    draw_one_record,
-    pick_rows_for_seeds,
-    lowest_n,
     draw_cutoffs,
+    draw_from_picks,
+    draw_one_record,
     drawn_rows,
+    lowest_n,
     person_priority,
+    pick_rows_for_seeds,
     rows_of_drawn,
     sample_one_record,
 )
@@ -31,9 +32,9 @@ from actuaria.operators.summary import (
     DETAILED_GRAIN,
     MONEY,
     by_year_start,
-    rule_frequency,
     canonical_summary,
     detailed_summary,
+    rule_frequency,
     total_amount,
 )
 from actuaria.session import materialize
@@ -59,15 +60,15 @@ def size_picks(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFra
     """Every size's picked row per eligible person, from one scan, stored
     once in the shared checkpoint folder."""
     seeds = [size_seed(study.seed, m) for m in sizes]
-    return materialize(pick_rows_for_seeds(eligible(claims, study), seeds), "size-picks")
+    return materialize(pick_rows_for_seeds(eligible(claims, study), seeds, person_total=True), "size-picks")
 
 
-def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
+def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int], picks: DataFrame | None = None) -> DataFrame:
     """One-record samples of every size, stacked with a ``sample_size``
     column; each size is its own draw (seed text 'seed-size') and all are
     drawn in one pass, with the size as a group key."""
     sizes = [int(m) for m in sizes]
-    picks = size_picks(claims, study, sizes)
+    picks = picks if picks is not None else size_picks(claims, study, sizes)
     keys = ["report_year", *PERSON]
     cands = None
     for i, m in enumerate(sizes):
@@ -143,24 +144,6 @@ def classified_one_record_study(
     return canonical_summary(classified_one_record_sample(raw, crosswalk, study, method=method))
 
 
-def _per_year_sample_totals(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
-    sample = sample_one_record(claims, study, method=method)
-    return sample.groupBy("report_year").agg(
-        F.count(F.lit(1)).alias("sample_people"),
-        total_amount().alias("sample_total"),
-    )
-
-
-def _population_totals(claims: DataFrame, study: Study) -> DataFrame:
-    """Eligible people and spend per year from one aggregation to person level."""
-    per_person = eligible(claims, study).groupBy("report_year", *PERSON).agg(
-        F.sum(F.col("amount").cast(MONEY)).alias("_s")
-    )
-    return per_person.groupBy("report_year").agg(
-        F.count(F.lit(1)).alias("population_people"), F.sum("_s").cast(MONEY).alias("population_total")
-    )
-
-
 def _compare(pop: DataFrame, smp: DataFrame | None) -> DataFrame:
     """Expanded sample spend and its error; ``smp`` None means ``pop``
     already carries the sample columns."""
@@ -184,15 +167,32 @@ def _compare(pop: DataFrame, smp: DataFrame | None) -> DataFrame:
 
 def sample_vs_population(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
     """Per year, the one-claim sample's expanded spend against the eligible
-    population's spend."""
-    return _compare(_population_totals(claims, study), _per_year_sample_totals(claims, study, method=method))
+    population's spend; both sides come from one stored per-person pick."""
+    picks = materialize(pick_rows_for_seeds(eligible(claims, study), [study.seed], person_total=True), "picks")
+    sample = draw_from_picks(picks, 0, study.n, study.seed, method=method)
+    smp = sample.groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("sample_people"), total_amount().alias("sample_total")
+    )
+    return _compare(_totals_from_picks(picks), smp)
+
+
+def _totals_from_picks(picks: DataFrame) -> DataFrame:
+    """Eligible people and spend per year from stored per-person picks."""
+    return picks.groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("population_people"),
+        F.sum("_person_total").cast(MONEY).alias("population_total"),
+    )
 
 
 def sample_size_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
-    """sample_vs_population for each candidate size, with the size's own seed;
-    the population side is computed once and joined to every size."""
-    pop = _population_totals(claims, study)
-    smp = size_samples(claims, study, sizes).groupBy("sample_size", "report_year").agg(
+    """sample_vs_population for each candidate size, with the size's own seed.
+
+    The population side comes from the same stored per-person picks as the
+    samples, so the fact table is read once in all.
+    """
+    picks = size_picks(claims, study, sizes)
+    pop = _totals_from_picks(picks)
+    smp = size_samples(claims, study, sizes, picks=picks).groupBy("sample_size", "report_year").agg(
         F.count(F.lit(1)).alias("sample_people"), total_amount().alias("sample_total")
     )
     # One population row per year and size (a handful of rows).
