@@ -18,12 +18,6 @@ from actuaria.operators.summary import MONEY, annual_spend_per_person, total_amo
 from actuaria.study import PERSON, Study
 
 
-def _members(rows: DataFrame) -> DataFrame:
-    return rows.select("report_year", *PERSON).distinct().groupBy("report_year").agg(
-        F.count(F.lit(1)).alias("members")
-    )
-
-
 def per_capita_cost_by_rule(claims: DataFrame, study: Study | None = None) -> DataFrame:
     """Annual spend per eligible member for each rule and year.
 
@@ -48,14 +42,26 @@ def per_capita_cost_by_rule(claims: DataFrame, study: Study | None = None) -> Da
 
 
 def rule_frequency_and_severity(claims: DataFrame, study: Study | None = None) -> DataFrame:
-    """Uses per thousand members and average cost per use, per rule and year."""
+    """Uses per thousand members and average cost per use, per rule and year.
+
+    One aggregation to (year, rule, person) serves both the per-rule figures
+    and the year's member count.
+    """
     rows = eligible(claims, study or Study())
-    per = rows.where(F.col("rule_code").isNotNull()).groupBy("report_year", "rule_code").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        total_amount(),
+    per_person = rows.groupBy("report_year", "rule_code", *PERSON).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("amount").cast(MONEY)).alias("_s"),
         F.count("amount").alias("_priced"),
     )
-    j = per.join(_members(rows), "report_year")
+    members = per_person.select("report_year", *PERSON).distinct().groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("members")
+    )
+    per = per_person.where(F.col("rule_code").isNotNull()).groupBy("report_year", "rule_code").agg(
+        F.sum("_n").cast("bigint").alias("frequency"),
+        F.sum("_s").cast(MONEY).alias("total_amount"),
+        F.sum("_priced").alias("_priced"),
+    )
+    j = per.join(members, "report_year")
     return j.select(
         "report_year", "rule_code", "frequency", "total_amount",
         F.when(F.col("_priced") > 0, F.col("total_amount").cast("double") / F.col("_priced")).alias("severity"),
