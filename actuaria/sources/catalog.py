@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actuaria.sources.tables import CLAIMS_SCHEMA, SchemaMismatch, require_columns
@@ -84,18 +85,28 @@ def ingest_files(
     """Load delivered files into ``target`` under the declared schema.
 
     Every file is checked before anything is written; a mismatching file is
-    refused whole and reported.  The accepted files are read with the
-    declared schema (values unchanged, repeats kept) and written in one
-    overwrite, partitioned by report year, so a rerun after a stop leaves
-    each input row exactly once.  Returns the loaded table and the refusals.
+    refused whole and reported.  The accepted files are read with their
+    declared columns (values unchanged, repeats kept) and written partitioned
+    by report year and by delivered file, with dynamic partition overwrite:
+    rerunning a load after a stop rewrites exactly that file's rows, and
+    loading a later delivery leaves earlier ones untouched.  Returns the
+    whole loaded table (declared columns) and the refusals.
     """
     refused = {f: r for f in files if (r := check_file(spark, f, declared))}
     accepted = [f for f in files if f not in refused]
     names = [f.name for f in declared.fields]
     if accepted:
-        df = spark.read.parquet(*accepted).select(*names)
-        write_path(df, target, partition_by)
-        loaded = spark.read.schema(declared).parquet(target).select(*names)
+        df = spark.read.parquet(*accepted)
+        delivery = F.substring(F.md5(F.col("_metadata.file_path")), 1, 16).alias("delivery")
+        write_path(df.select(*names, delivery), target, [*partition_by, "delivery"])
+    if accepted or _exists(spark, target):
+        loaded = spark.read.parquet(target).select(*[F.col(n).cast(f.dataType) for n, f in zip(names, declared.fields)])
     else:
         loaded = spark.createDataFrame([], declared)
     return loaded, refused
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

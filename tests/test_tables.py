@@ -68,3 +68,19 @@ def test_preview_is_a_sub_bag_of_claims(spark, sf001):
     assert p.count() == min(reports.PREVIEW_ROWS, claims.count())
     assert p.columns == claims.columns
     assert p.exceptAll(claims).count() == 0
+
+
+def test_ingest_later_delivery_keeps_earlier_rows(spark, sf001):
+    claims = read_table(spark, sf001, "claims")
+    scratch = tempfile.mkdtemp(prefix="ingest-")
+    a, b = os.path.join(scratch, "a.parquet"), os.path.join(scratch, "b.parquet")
+    first, second = claims.randomSplit([1.0, 1.0], seed=2)
+    first.write.parquet(a)
+    second.write.parquet(b)
+    target = os.path.join(scratch, "table")
+    ingest_files(spark, [a], target)
+    ingest_files(spark, [b], target)
+    loaded, _ = ingest_files(spark, [a], target)  # a rerun of the first delivery
+    assert loaded.count() == claims.count()
+    assert loaded.exceptAll(claims).count() == 0 and claims.exceptAll(loaded).count() == 0
+    assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in CLAIMS_SCHEMA]
