@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
-from actuaria.functions.columns import year_start
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.joins import null_safe_join
 from actuaria.operators.sampling import (
@@ -247,18 +246,3 @@ def one_record_bias(claims: DataFrame, study: Study, method: str = "auto") -> Da
     )
     return j.select("report_year", "sampled_people", "one_record_total", "full_total",
                     "full_services", ratio.alias("ratio"))
-
-
-__all__ = [
-    "MONEY",
-    "classified_one_record_study",
-    "classified_study",
-    "classify_claims",
-    "full_history_summary",
-    "one_record_bias",
-    "sample_study",
-    "sample_study_by_size",
-    "sample_size_error",
-    "sample_vs_population",
-    "year_start",
-]
