@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # The eight insurers of the contributory-regime studies.
 STUDY_INSURERS = (
@@ -46,7 +46,6 @@ class Study:
     insurers: tuple[str, ...] | None = STUDY_INSURERS
     seed: str = "42"
     n: int = 1_000_000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "Study":
         return replace(self, **changes)
