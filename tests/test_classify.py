@@ -62,3 +62,44 @@ def test_plan_is_an_equi_join(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_unmatched_codes_count_stray_spaces_and_nulls(spark):
+    from actuaria.operators.classify import unmatched_activity_codes
+
+    cw = xwalk(spark, [("K1", "z1", None, None, None, "NT1", "R")])
+    out = {r["activity_code"]: r["row_count"] for r in unmatched_activity_codes(raw(spark, ["z1", " z1", None, None]), cw).collect()}
+    assert out == {" z1": 1, None: 2}
+
+
+def test_split_codes_ignore_repeated_rows(spark):
+    from actuaria.operators.classify import crosswalk_split_codes
+
+    cw = xwalk(spark, [("K1", "x", "x", None, None, "NT1", "R"), ("K1", "x", "x", None, None, "NT1", "R"),
+                       ("K2", "x", None, None, None, "NT2", "R"), ("K3", "y", None, None, None, "NT3", "R")])
+    out = crosswalk_split_codes(cw).collect()
+    assert [(r["code"], r["canonical_count"], r["canonical_codes"]) for r in out] == [("x", 2, ["K1", "K2"])]
+
+
+def test_version_changes_add_up(spark):
+    from actuaria.operators.classify import crosswalk_version_changes
+
+    rows = [("K1", None, "a", "a", "b", None, None), ("K2", "c", None, None, None, None, None),
+            ("K3", "d", "d", "e", "e", None, None), ("K3", "d", "d", "e", "e", None, None)]
+    out = {r["from_version"]: r for r in crosswalk_version_changes(xwalk(spark, rows)).collect()}
+    first = out["code_201802"]
+    assert (first["added"], first["removed"], first["changed"], first["kept"]) == (1, 1, 0, 1)
+    distinct_rows = 3
+    for r in out.values():
+        assert r["added"] + r["removed"] + r["changed"] + r["kept"] <= distinct_rows
+
+
+def test_stale_codes_by_service_year(spark):
+    from pyspark.sql import functions as F
+
+    from actuaria.operators.classify import stale_version_codes
+
+    cw = xwalk(spark, [("K1", "old", "new", "new", "new", "NT1", "R")])
+    r = raw(spark, ["old", "new", "none"]).withColumn("service_date", F.lit(datetime.date(2021, 3, 1)))
+    out = stale_version_codes(r, cw).collect()
+    assert [(o["service_year"], o["stale_rows"], o["all_rows"]) for o in out] == [(2021, 1, 3)]
