@@ -48,9 +48,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders handed out by scratch_path in this process, oldest first.
+_CREATED: list[str] = []
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/actuaria/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/actuaria/{purpose}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the folders this process created with ``scratch_path``.
+
+    Only those folders are touched.  Call it when no DataFrame built by this
+    process still reads them (results are lazy).  Returns how many existed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        p = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
 
 
 def materialize(df, purpose: str):

@@ -84,3 +84,15 @@ def test_ingest_later_delivery_keeps_earlier_rows(spark, sf001):
     assert loaded.count() == claims.count()
     assert loaded.exceptAll(claims).count() == 0 and claims.exceptAll(loaded).count() == 0
     assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in CLAIMS_SCHEMA]
+
+
+def test_remove_scratch_deletes_only_own_folders(spark):
+    from actuaria.session import checkpoint_root, materialize, remove_scratch
+
+    other = os.path.join(checkpoint_root(spark).replace("file:", ""), "not-ours")
+    os.makedirs(other, exist_ok=True)
+    stored = materialize(spark.range(5), "cleanup-check")
+    assert stored.count() == 5
+    assert remove_scratch(spark) >= 1
+    assert os.path.isdir(other)
+    assert remove_scratch(spark) == 0
