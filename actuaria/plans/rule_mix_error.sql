@@ -1,5 +1,5 @@
 -- Per sample size, year and rule: the rule's spend share in the one-claim sample against the population's.
-WITH e AS (SELECT * FROM claims WHERE report_year IN (2018, 2019, 2020, 2021, 2022) AND record_type IN (2, 5) AND regime = 'C' AND insurer_code IN ('EPS002','EPS005','EPS008','EPS010','EPS012','EPS017','EPS018','EPS037')), sizes AS (SELECT * FROM (VALUES (500000), (1000000), (2000000), (4000000)) t(m)),
+WITH e AS (SELECT * FROM claims WHERE report_year IN (2018, 2019, 2020, 2021, 2022) AND record_type IN (2, 5) AND regime = 'C' AND insurer_code IN ('EPS002','EPS005','EPS008','EPS010','EPS012','EPS017','EPS018','EPS037')), sizes AS (SELECT * FROM (VALUES {sizes}) t(m)),
 picked AS (
   SELECT claims.*, sizes.m, row_number() OVER (PARTITION BY m, report_year, id_type, id_number ORDER BY md5(concat_ws('/', ('{seed}' || '-' || CAST(m AS VARCHAR)), 'row', CASE WHEN claim_id IS NULL THEN 'N' ELSE length(CAST(claim_id AS VARCHAR)) || ':' || CAST(claim_id AS VARCHAR) END))) AS rn
   FROM claims, sizes WHERE report_year IN (2018, 2019, 2020, 2021, 2022) AND record_type IN (2, 5) AND regime = 'C' AND insurer_code IN ('EPS002','EPS005','EPS008','EPS010','EPS012','EPS017','EPS018','EPS037')

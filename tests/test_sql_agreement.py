@@ -7,7 +7,8 @@ from actuaria import reports
 from actuaria.sqltext import sql_names, sql_text
 from tests.conftest import assert_same_bag
 
-PARAMS = dict(n=reports.STUDY_N, history_n=reports.HISTORY_N, seed=reports.SEED, lookup=reports.LOOKUP_NUMBER)
+PARAMS = dict(n=reports.STUDY_N, history_n=reports.HISTORY_N, seed=reports.SEED, lookup=reports.LOOKUP_NUMBER,
+              sizes=", ".join(f"({m})" for m in reports.SIZES))
 NAMES = sql_names()
 
 
@@ -70,3 +71,19 @@ def test_small_draws_match_sql(spark, name, where):
         "adequate_sample_size": lambda: estimation.adequate_sample_size(claims, s),
     }[name]
     assert_same_bag(build(), sql_text(name, n=40, history_n=40, seed="9"), d)
+
+
+@pytest.mark.parametrize("name", ["sample_study_by_size", "sample_size_error", "rule_mix_error"])
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_small_sizes_match_sql(spark, name, where):
+    """Several small sample sizes drawn in one pass (size as a group key)."""
+    import os
+
+    from actuaria.plans import study
+    from actuaria.sources.tables import read_table
+    from actuaria.study import Study
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], where)
+    claims = read_table(spark, d, "claims")
+    df = getattr(study, name)(claims, Study(seed="3"), [15, 40])
+    assert_same_bag(df, sql_text(name, seed="3", sizes="(15), (40)"), d)
