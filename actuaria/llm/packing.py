@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from zlib import crc32
 
@@ -33,40 +34,60 @@ LENGTH = 2048
 CLOSING = 0
 NODE = 8192
 HAND_ON = 512
-CACHED = 1 << 18
+CACHED = 1 << 19
 
 
-def token_bytes(texts: list[str | None], encode, cache: dict[bytes, bytes]) -> list[bytes]:
+def _encode(words: list[bytes], model) -> Iterator[bytes]:
+    """Tokens of each word, from one text of all of them: a token belongs to the word
+    in which it starts."""
+    for at in range(0, len(words), 4096):
+        texts = [w.decode("utf-8", "replace") for w in words[at : at + 4096]]
+        found = model.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids))
+        ids, ends = np.array(found.ids, "<u4"), np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+        yield from (ids[a:z].tobytes() for a, z in zip([0, *ends.tolist()], ends.tolist()))
+
+
+def token_bytes(texts: list[str | None], model, cache: dict[bytes, bytes]) -> list[bytes]:
     """The tokens of each text as little-endian 32-bit numbers.
 
-    The tokenizer never joins characters across white space, so each word is
-    encoded once and then looked up.
+    The tokenizer never joins characters across white space, nor a letter with a mark
+    behind it, and takes capitals as small letters.  So each word is encoded once,
+    without its last mark, and then looked up.
     """
-    split = [byte_words(t) for t in texts]
-    new = list({w for ws in split for w in ws if w not in cache})
-    if len(cache) + len(new) > CACHED:
+    # Names of special tokens stand between <| and |> and are told apart by case.
+    split = [byte_words(t) if not t or "<|" in t else t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+    if len(cache) > CACHED:
         cache.clear()
-        new = list({w for ws in split for w in ws})
-    for w, e in zip(new, encode([w.decode("utf-8", "replace") for w in new])):
-        cache[w] = np.array(e.ids, "<u4").tobytes()
+    new = set().union(*split) - cache.keys()
+    # What ends in one of these marks right behind a letter is two tokens' texts.
+    marked = {w for w in new if w[-1:] in b".,;:!?" and len(w) > 1 and w[:-1].decode("utf-8", "replace").lower()[-1].isalpha()}
+    plain = list((new - marked) | {x for w in marked for x in (w[:-1], w[-1:])} - cache.keys())
+    cache.update(zip(plain, _encode(plain, model)))
+    cache.update({w: cache[w[:-1]] + cache[w[-1:]] for w in marked})
     return [b"".join([cache[w] for w in ws]) for ws in split]
 
 
+@lru_cache(maxsize=1)
+def _loaded(rules: str) -> tuple:
+    """A tokenizer and its known words, kept for the next tasks of a worker."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(rules), {}
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of each piece.
     ``tokenizer`` is the path of a tokenizer file on the driver."""
     rules, closing = Path(tokenizer).read_text("utf-8"), np.array([CLOSING], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model, cache = Tokenizer.from_str(rules), {}
-        encode = lambda words: model.encode_batch(words, add_special_tokens=False)
+        model, cache = _loaded(rules)
         for b in batches:
             for at in range(0, b.num_rows, 256):
                 part = b.slice(at, 256)
                 rows, out = [], []
-                for row, ids in enumerate(token_bytes(part.column("text").to_pylist(), encode, cache)):
+                for row, ids in enumerate(token_bytes(part.column("text").to_pylist(), model, cache)):
                     ids += closing
                     for k, start in enumerate(range(0, len(ids), 4 * length)):
                         own = ids[start : start + 4 * length]
