@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from actuaria.llm.text import packed, wider, word_hashes
 
 BUCKETS = 1 << 21
+BLOCK = 1 << 12
 SMOOTH = 4.0
 
 
@@ -38,25 +39,45 @@ def _buckets(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return own % np.uint64(BUCKETS), (pair >> np.uint64(32)) % np.uint64(BUCKETS), np.repeat(np.arange(len(words)), np.diff(at))
 
 
+def _blocks(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts in blocks, each in the smallest numbers that hold it."""
+    for k, own in enumerate(found.reshape(-1, BLOCK)):
+        if own.any():
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([own.astype(np.min_scalar_type(own.max())).tobytes()])], ["block", "counts"])
+
+
+def _numbers(block: bytes) -> np.ndarray:
+    return np.frombuffer(block, f"u{len(block) // BLOCK}")
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a partition's words, then of its pairs."""
-    counts = np.zeros(2 * BUCKETS, np.int64)
+    found = np.zeros(2 * BUCKETS, np.uint64)
     for b in batches:
         word, pair, _ = _buckets(b.column("words"))
-        counts[:BUCKETS] += np.bincount(word.astype(np.int64), minlength=BUCKETS)
-        counts[BUCKETS:] += np.bincount(pair.astype(np.int64), minlength=BUCKETS)
-    some = np.flatnonzero(counts)
-    for part in np.array_split(some, len(some) // (1 << 16) + 1):
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["bucket", "n"])
+        found[:BUCKETS] += np.bincount(word.astype(np.int64), minlength=BUCKETS).astype(np.uint64)
+        found[BUCKETS:] += np.bincount(pair.astype(np.int64), minlength=BUCKETS).astype(np.uint64)
+    yield from _blocks(found)
+
+
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of equal blocks, which all lie in one partition."""
+    sums: dict[int, np.ndarray] = {}
+    for b in batches:
+        for k, block in zip(b.column("block").to_pylist(), b.column("counts").to_pylist()):
+            sums[k] = sums.get(k, 0) + _numbers(block).astype(np.uint64)
+    for k, own in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([own.astype(np.min_scalar_type(own.max())).tobytes()])], ["block", "counts"])
 
 
 def counts(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all texts."""
-    parts = texts.select(word_hashes(F.col("text")).alias("words")).mapInArrow(_count, "bucket int, n bigint")
-    table = parts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    found = np.zeros(2 * BUCKETS)
-    found[np.asarray(table["bucket"])] = np.asarray(table["n"])
-    return found
+    schema = "block int, counts binary"
+    parts = texts.select(word_hashes(F.col("text")).alias("words")).mapInArrow(_count, schema)
+    found = np.zeros((2 * BUCKETS // BLOCK, BLOCK))
+    for row in parts.repartition("block").mapInArrow(_sum, schema).collect():
+        found[row["block"]] = _numbers(bytes(row["counts"]))
+    return found.ravel()
 
 
 def model(found: np.ndarray, scale: float) -> np.ndarray:

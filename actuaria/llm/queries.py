@@ -23,7 +23,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    # Labels grow with the documents, so the join is planned for many from the start.
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("merge")
     rated = fit.score(docs, docs.join(good, "doc_id", "left_semi"))
     return rated.select("row.doc_id", "n_words", "target_loss", "background_loss", "score")
 
