@@ -28,8 +28,6 @@ CLASSIFIED_COLUMNS = (
     "claim_id", "id_type", "id_number", "insurer_code", "report_year", "regime",
     "activity_code", "amount", "service_date", "canonical_code", "rule_code", "rule_name",
 )
-# Largest crosswalk (in listings) that is broadcast to every task.
-BROADCAST_LISTINGS = 2_000_000
 
 
 def crosswalk_listings(crosswalk: DataFrame, versions: Sequence[str] = CODE_VERSIONS) -> DataFrame:
@@ -44,22 +42,12 @@ def crosswalk_listings(crosswalk: DataFrame, versions: Sequence[str] = CODE_VERS
     )
 
 
-def maybe_broadcast(small: DataFrame, limit: int = BROADCAST_LISTINGS) -> DataFrame:
-    """Broadcast a dimension only after checking its size.
-
-    The count is of a catalogue table (thousands of rows), cheap next to any
-    job over claims; a catalogue beyond ``limit`` is joined by shuffle.
-    """
-    return F.broadcast(small) if small.count() <= limit else small
-
-
 def classify_any_version(
     raw: DataFrame,
     crosswalk: DataFrame,
     years: Sequence[int] | None = STUDY_YEARS,
     versions: Sequence[str] = CODE_VERSIONS,
     default: str = DEFAULT_LABEL,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Classify raw services whose service date falls in ``years``.
 
@@ -70,10 +58,6 @@ def classify_any_version(
     if years is not None:
         raw = raw.where(year_range("service_date", years))
     listings = crosswalk_listings(crosswalk, versions)
-    if broadcast is None:
-        listings = maybe_broadcast(listings)
-    elif broadcast:
-        listings = F.broadcast(listings)
     joined = raw.join(listings, raw["activity_code"] == listings["code"], "left")
     return joined.select(
         *[raw[c] for c in CLASSIFIED_COLUMNS[:9]],
@@ -101,7 +85,6 @@ def classify_one_version(
     cw = crosswalk.where(F.col(version).isNotNull()).select(
         F.col(version).alias("code"), "canonical_code", "rule_code", "rule_name"
     )
-    cw = maybe_broadcast(cw)
     joined = raw.join(cw, raw["activity_code"] == cw["code"], "left")
     return joined.select(
         *[raw[c] for c in CLASSIFIED_COLUMNS[:9]],
@@ -124,7 +107,7 @@ def unmatched_activity_codes(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.col("amount").cast("decimal(28,2)")).cast("decimal(28,2)").alias("total_amount"),
     )
-    listed = maybe_broadcast(listed_codes(crosswalk))
+    listed = listed_codes(crosswalk)
     return per_code.join(listed, per_code["activity_code"] == listed["code"], "left_anti")
 
 
@@ -170,7 +153,7 @@ def stale_version_codes(raw: DataFrame, crosswalk: DataFrame, in_force: dict = V
 
     A code is stale for year y when no crosswalk row lists it in y's version
     but some row lists it in another version.  The per-version code sets are
-    expanded once into (code, version) flags and broadcast.
+    expanded once into (code, version) flags.
     """
     years = sorted(in_force)
     versions = sorted(set(in_force.values()) | set(CODE_VERSIONS))
@@ -178,7 +161,6 @@ def stale_version_codes(raw: DataFrame, crosswalk: DataFrame, in_force: dict = V
         F.struct(F.col(v).alias("code"), F.lit(v).alias("version")) for v in versions
     ])).alias("s")).select("s.*").where(F.col("code").isNotNull()).distinct()
     per_code = flags.groupBy("code").agg(F.collect_set("version").alias("versions"))
-    per_code = maybe_broadcast(per_code)
     r = raw.where(year_range("service_date", years)).withColumn("service_year", F.year("service_date"))
     force = F.element_at(
         F.create_map(*[x for y in years for x in (F.lit(y), F.lit(in_force[y]))]), F.col("service_year")
@@ -204,7 +186,6 @@ def claims_rule_mismatch(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     candidates = crosswalk_listings(crosswalk).groupBy("code").agg(
         F.array_sort(F.collect_set("rule_code")).alias("crosswalk_rules")
     )
-    candidates = maybe_broadcast(candidates)
     per = claims.where(F.col("activity_code").isNotNull()).groupBy("activity_code", "rule_code").agg(
         F.count(F.lit(1)).alias("row_count")
     )

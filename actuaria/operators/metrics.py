@@ -83,9 +83,7 @@ def yearly_spend_growth(claims: DataFrame, study: Study | None = None, first: in
         F.coalesce(cur["rule_code"], prev["_r"]).alias("rule_code"),
         F.coalesce(cur["report_year"], prev["_y"]).alias("report_year"),
         "total_amount", "previous_amount",
-    ).where(F.col("report_year").between(first, last))
-    # Rows present in neither year (both totals null) are dropped by the
-    # "exists" rule: keep a row when either side had eligible rows.
+    ).where(F.col("report_year").between(first, last) & F.coalesce("total_amount", "previous_amount").isNotNull())
     growth = F.when(
         F.col("total_amount").isNotNull() & F.col("previous_amount").isNotNull() & (F.col("previous_amount") != 0),
         F.col("total_amount").cast("double") / F.col("previous_amount").cast("double") - 1,
@@ -106,7 +104,7 @@ def insurer_year_share(claims: DataFrame, study: Study | None = None) -> DataFra
     year_total = F.sum("total_amount").over(Window.partitionBy("report_year"))
     return j.select(
         "report_year", "insurer_code", "total_amount", "people",
-        (F.col("total_amount").cast("double") / year_total.cast("double")).alias("spend_share"),
+        F.try_divide(F.col("total_amount").cast("double"), year_total.cast("double")).alias("spend_share"),
     )
 
 
@@ -168,7 +166,8 @@ def person_year_retention(claims: DataFrame, study: Study | None = None, first:
     out = flagged.where(F.col("report_year").between(first, last)).groupBy("report_year").agg(
         F.count(F.lit(1)).alias("people"), F.count(F.when(F.col("_kept"), 1)).alias("retained")
     )
-    return out.select(
+    years = claims.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("report_year"))
+    return years.join(out, "report_year", "left").fillna(0, ["people", "retained"]).select(
         "report_year", "people", "retained",
         F.when(F.col("people") > 0, F.col("retained") / F.col("people")).alias("retention"),
     )

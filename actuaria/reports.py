@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from actuaria.operators import classify as cls
 from actuaria.operators import metrics as met
+from actuaria.operators import premiums as prem
 from actuaria.operators import quality as qa
 from actuaria.operators import sampling as smp
 from actuaria.operators import summary as summ
@@ -24,7 +25,7 @@ from actuaria.plans import estimation as est
 from actuaria.plans import jobs
 from actuaria.plans import learning as ml
 from actuaria.plans import study as st
-from actuaria.session import scratch_path
+from actuaria.session import checkpoint_root, scratch_path
 from actuaria.sources import catalog
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, describe, read_table
 from actuaria.streaming import jobs as stream
@@ -499,13 +500,60 @@ def table_lifecycle(spark, d):
     return spark.createDataFrame(rows, schema)
 
 
+# Members and premiums ----------------------------------------------------------
+
+def _memberships(spark, d):
+    return spark.read.parquet(f"{d}/memberships.parquet")
+
+
+def premium_sufficiency(spark: SparkSession, d: str) -> DataFrame:
+    """Service cost over premium income per year and insurer, and for all together."""
+    return prem.premium_sufficiency(_claims(spark, d), _memberships(spark, d))
+
+
+def claims_cover_check(spark: SparkSession, d: str) -> DataFrame:
+    """Every service checked against its person's cover periods."""
+    return prem.claims_cover_check(_claims(spark, d), _memberships(spark, d))
+
+
+def risk_group_weights(spark: SparkSession, d: str) -> DataFrame:
+    """Relative yearly cost of each age and sex group of members."""
+    return prem.risk_group_weights(_claims(spark, d), _memberships(spark, d))
+
+
+def ultimate_cost_projection(spark: SparkSession, d: str) -> DataFrame:
+    """Each service year's final cost, with services still to arrive."""
+    return prem.ultimate_cost_projection(_claims(spark, d))
+
+
+def contributory_study(
+    spark: SparkSession, d: str, run: str = "contributory-study", n: int = HISTORY_N, seed: str = SEED,
+    years: tuple[int, ...] = STUDY_YEARS,
+) -> DataFrame:
+    """The study over every insurer of the contributory regime.  Its samples by year,
+    summaries by year and stacked summary are stored under the run's name, and a rerun
+    writes the same tables again."""
+    study = Study(n=n, seed=seed, years=years, insurers=None)
+    return jobs.run_sample_study(spark, _claims(spark, d), f"{checkpoint_root(spark)}/actuaria/runs/{run}", study)
+
+
 # Streams -----------------------------------------------------------------------
 
+def _arrivals(spark, d, name):
+    """Where a table's files arrive, and which of them are its own: the table's
+    folder and all its files, or the one file that it is."""
+    path = f"{d}/{name}.parquet"
+    if catalog.is_folder(spark, path):
+        return path, None
+    return d, f"{name}.parquet"
+
+
 def _stream_aggregate(spark, d, transform, purpose):
+    source, own = _arrivals(spark, d, "claims")
     out = scratch_path(spark, purpose)
     table = f"{purpose}_{uuid.uuid4().hex[:10]}"
     return stream.run_aggregate(
-        spark, d, transform, f"{out}/table", f"{out}/checkpoint", file_glob="claims.parquet", table=table
+        spark, source, transform, f"{out}/table", f"{out}/checkpoint", file_glob=own, table=table
     )
 
 
@@ -537,7 +585,8 @@ def streaming_load_monitor(spark, d):
 def streaming_dedup_claims(spark, d):
     """Each service line passed on once, repeated loads dropped, as claims arrive."""
     out = scratch_path(spark, "stream_dedup")
-    return stream.run_append(spark, d, stream.dedup_stream, f"{out}/table", f"{out}/checkpoint", file_glob="claims.parquet")
+    source, own = _arrivals(spark, d, "claims")
+    return stream.run_append(spark, source, stream.dedup_stream, f"{out}/table", f"{out}/checkpoint", file_glob=own)
 
 
 def streaming_classify_claims(spark, d):
@@ -545,7 +594,8 @@ def streaming_classify_claims(spark, d):
     exactly once."""
     out = scratch_path(spark, "stream_classify")
     crosswalk = _crosswalk(spark, d)
+    source, own = _arrivals(spark, d, "claims_raw")
     return stream.run_append(
-        spark, d, lambda raw: stream.classify_stream(raw, crosswalk), f"{out}/table", f"{out}/checkpoint",
-        schema=CLAIMS_RAW_SCHEMA, file_glob="claims_raw.parquet",
+        spark, source, lambda raw: stream.classify_stream(raw, crosswalk), f"{out}/table", f"{out}/checkpoint",
+        schema=CLAIMS_RAW_SCHEMA, file_glob=own,
     )

@@ -10,6 +10,8 @@ job rewrites identical tables instead of appending a second copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from hashlib import md5
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +66,12 @@ def write_path(
 def check_file(spark: SparkSession, path: str, declared: T.StructType = CLAIMS_SCHEMA) -> str | None:
     """The reason a delivered file does not match ``declared``, or None.
 
-    Reads only the file footer (its schema), not its rows.
+    A delivery may be a folder of several files; each must match.  Reads only
+    the files' footers (their schemas), not their rows.
     """
     try:
-        require_columns(spark.read.parquet(path), declared, path)
+        for part in spark.read.parquet(path).inputFiles():
+            require_columns(spark.read.parquet(part), declared, part)
     except SchemaMismatch as e:
         return str(e)
     except AnalysisException as e:
@@ -96,9 +100,8 @@ def ingest_files(
     accepted = [f for f in files if f not in refused]
     names = [f.name for f in declared.fields]
     if accepted:
-        df = spark.read.parquet(*accepted)
-        delivery = F.substring(F.md5(F.col("_metadata.file_path")), 1, 16).alias("delivery")
-        write_path(df.select(*names, delivery), target, [*partition_by, "delivery"])
+        deliveries = [spark.read.parquet(f).select(*names, F.lit(md5(f.encode()).hexdigest()[:16]).alias("delivery")) for f in accepted]
+        write_path(reduce(DataFrame.union, deliveries), target, [*partition_by, "delivery"])
     if accepted or _exists(spark, target):
         loaded = spark.read.parquet(target).select(*[F.col(n).cast(f.dataType) for n, f in zip(names, declared.fields)])
     else:
@@ -106,7 +109,16 @@ def ingest_files(
     return loaded, refused
 
 
+def _status(spark: SparkSession, path: str) -> tuple:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _status(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _status(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

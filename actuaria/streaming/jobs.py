@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import default_label, utc_date, year_range
-from actuaria.operators.classify import CLASSIFIED_COLUMNS, crosswalk_listings, maybe_broadcast
+from actuaria.operators.classify import CLASSIFIED_COLUMNS, crosswalk_listings
 from actuaria.operators.summary import (
     MONEY,
     PERSON_ACTIVITY_GRAIN,
@@ -170,7 +170,7 @@ def classify_stream(raw: DataFrame, crosswalk: DataFrame, years=STUDY_YEARS, def
     """Stream-static join of arriving raw services with the crosswalk listings
     (a broadcast catalogue), as in the batch classification."""
     rows = raw.where(year_range("service_date", years))
-    listings = maybe_broadcast(crosswalk_listings(crosswalk))
+    listings = crosswalk_listings(crosswalk)
     j = rows.join(listings, rows["activity_code"] == listings["code"], "left")
     return j.select(
         *[rows[c] for c in CLASSIFIED_COLUMNS[:9]],
