@@ -26,6 +26,7 @@ from actuaria.llm.text import packed, wider, word_hashes
 BUCKETS = 1 << 21
 BLOCK = 1 << 12
 SMOOTH = 4.0
+UNSEEN = 0.5
 
 
 def _buckets(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def counts(texts: DataFrame) -> np.ndarray:
 def model(found: np.ndarray, scale: float) -> np.ndarray:
     """Each word's smoothed share, each pair's count, and each word's count."""
     word, pair = found[:BUCKETS] * scale, found[BUCKETS:] * scale
-    return np.stack([(word + SMOOTH / BUCKETS) / (word.sum() + SMOOTH), pair, word]).astype(np.float32)
+    return np.stack([(word + UNSEEN) / (word.sum() + UNSEEN * BUCKETS), pair, word]).astype(np.float32)
 
 
 def score(docs: DataFrame, target: DataFrame) -> DataFrame:
