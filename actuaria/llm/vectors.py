@@ -45,7 +45,7 @@ def _keys(passes: int):
             for n in np.unique(lengths):
                 own = b.filter(pa.array(lengths == n))
                 unit = _matrix(own.column("vector"))
-                unit /= np.abs(unit).max(axis=1, keepdims=True)
+                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 for k in range(passes):
                     planes = np.random.default_rng([int(n), k]).standard_normal((int(n), PLANES))
                     key = (unit @ planes > 0) @ (1 << np.arange(PLANES - 1, -1, -1))
