@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` where nulls match nulls (``<=>``), keeping one
     copy of each key column.  Spark still plans it as a hash or sort-merge
-    join on the keys."""
+    join on the keys.  Full and right joins are refused, as the kept key
+    columns are the left ones."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"join type {how!r} would lose keys of the right side")
     cond = None
     for c in cols:
         part = left[c].eqNullSafe(right[c])

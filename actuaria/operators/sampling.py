@@ -18,6 +18,8 @@ Scale notes
   wholly inside the first ``n`` pass without sorting, and only the one
   boundary bucket per group is ranked.  For small ``n`` a window with a
   per-task group limit is cheaper and is used instead.
+* People are drawn from their keys before any of their rows is picked, so
+  text columns are shuffled for drawn people only.
 * Fetching every row of the drawn people never joins the fact table to the
   roster: a person is drawn exactly when their draw key is at most the
   group's cutoff key, so rows are filtered in place against a one-row-per-
@@ -27,6 +29,8 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,73 +121,93 @@ def person_priority(seed: str, groups: Sequence[str]) -> Column:
     return priority(seed, "person", *groups, *PERSON)
 
 
-def pick_rows_for_seeds(
+def people_of(rows: DataFrame, groups: Sequence[str] = ("report_year",)) -> DataFrame:
+    """The distinct people of each group: key columns only."""
+    return rows.select(*groups, *[k for k in PERSON if k not in groups]).distinct()
+
+
+def pick_rows(
     rows: DataFrame,
-    seeds: Sequence[str],
+    draws: Sequence[tuple[str, Column]],
     groups: Sequence[str] = ("report_year",),
     row_parts: Sequence[str] = ("claim_id",),
     columns: Sequence[str] = SAMPLE_COLUMNS,
     row_ties: Sequence[str] = (),
-    person_total: bool = False,
 ) -> DataFrame:
-    """One row per group and person holding, for each seed, that seed's
-    picked row as struct column ``_pick<i>``.
+    """One row per group and person with, for each draw, the person's picked
+    row as struct column ``_pick<i>``, their services and their summed amount.
 
-    All seeds share one scan and one shuffle of the rows, so a study drawn
-    for several sample sizes still reads the fact table once.  With
-    ``person_total`` the person's summed amount over all their rows is kept
-    too (``_person_total``), so population totals need no second scan.
+    A draw is a seed and the condition under which a row takes part in it;
+    the pick is null where none does.  All draws share one scan and one
+    shuffle.
     """
     keys = list(groups) + [k for k in PERSON if k not in groups]
     # Struct fields after the priority decide ties, so the tie columns lead.
     packed = [c for c in dict.fromkeys(list(row_ties) + list(columns)) if c not in keys]
-    aggs = [
-        F.min(F.struct(priority(seed, "row", *row_parts).alias("_row_prio"), *[F.col(c) for c in packed])).alias(f"_pick{i}")
-        for i, seed in enumerate(seeds)
+    picks = [
+        F.min(F.when(taken, F.struct(priority(seed, "row", *row_parts).alias("_row_prio"), *packed))).alias(f"_pick{i}")
+        for i, (seed, taken) in enumerate(draws)
     ]
-    if person_total:
-        aggs.append(F.sum(F.col("amount").cast("decimal(28,2)")).alias("_person_total"))
-    return rows.groupBy(*keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(
+        *picks, F.count(F.lit(1)).alias("_services"), F.sum(F.col("amount").cast("decimal(28,2)")).alias("_person_total")
+    )
 
 
-def draw_from_picks(
-    picks: DataFrame,
-    index: int,
-    n: int,
-    seed: str,
+def draw_by_size(
+    rows: DataFrame,
+    seeds: dict[int, str],
     groups: Sequence[str] = ("report_year",),
+    row_parts: Sequence[str] = ("claim_id",),
     columns: Sequence[str] = SAMPLE_COLUMNS,
+    row_ties: Sequence[str] = (),
     method: str = "auto",
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    """Draw ``n`` people per group from ``pick_rows_for_seeds`` output, using
-    the picks of seed number ``index`` and person priorities of ``seed``."""
+    """For each sample size and its seed, draw that many people per group and
+    keep one row each, stacked with a ``sample_size`` column.
+
+    People are drawn from their key columns first.  Only rows of drawn people
+    are then shuffled, so the cost of the wide text columns grows with the
+    sample, not with the population.  ``people`` is a stored table of the
+    groups' distinct people, if there is one already.
+    """
     groups = list(groups)
     keys = groups + [k for k in PERSON if k not in groups]
-    pick = f"_pick{index}"
-    cand = picks.select(
-        *keys, *[F.col(pick)[c].alias(c) for c in columns if c not in keys]
-    ).withColumn("_prio", person_priority(seed, groups))
-    drawn = lowest_n(cand, groups, "_prio", n, ties=list(PERSON), method=method)
-    return drawn.select(*columns)
+    stored = people is not None
+    each = [
+        F.struct(F.lit(n).cast("bigint").alias("sample_size"), person_priority(seed, groups).alias("_prio"))
+        for n, seed in seeds.items()
+    ]
+    ranked = (people if stored else people_of(rows, groups)).select(*keys, F.inline(F.array(*each)))
+    n = next(iter(seeds)) if len(seeds) == 1 else F.col("sample_size")
+    drawn = lowest_n(ranked, ["sample_size", *groups], "_prio", n, ties=list(PERSON), method=method, store=not stored)
 
+    key = F.struct(F.col("_prio").alias("p"), *PERSON)
+    cutoffs = drawn.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
+        *[F.max(F.when(F.col("sample_size") == size, key)).alias(f"_cut{i}") for i, size in enumerate(seeds)]
+    )
+    same_group = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
+    taken = [
+        F.struct(person_priority(seed, groups).alias("p"), *PERSON) <= F.col(f"_cut{i}")
+        for i, seed in enumerate(seeds.values())
+    ]
+    # One row per group (a year, or a year and insurer).
+    theirs = rows.join(F.broadcast(cutoffs), same_group).where(reduce(or_, taken))
+    picks = pick_rows(theirs, list(zip(seeds.values(), taken, strict=True)), groups, row_parts, columns, row_ties)
+    sized = [F.struct(F.lit(size).cast("bigint").alias("sample_size"), F.col(f"_pick{i}").alias("_pick")) for i, size in enumerate(seeds)]
+    return picks.select(*keys, F.inline(F.array(*sized))).where(F.col("_pick").isNotNull()).select(
+        "sample_size", *[F.col(c) if c in keys else F.col("_pick")[c].alias(c) for c in columns]
+    )
 
-def draw_one_record(
-    rows: DataFrame,
-    n: int,
-    seed: str,
-    groups: Sequence[str] = ("report_year",),
-    row_parts: Sequence[str] = ("claim_id",),
-    columns: Sequence[str] = SAMPLE_COLUMNS,
-    row_ties: Sequence[str] = (),
-    method: str = "auto",
-) -> DataFrame:
+
+def draw_one_record(rows: DataFrame, n: int, seed: str, **how) -> DataFrame:
     """Draw ``n`` people per group and keep one row each.
 
     The kept row is the person's row with the lowest MD5 of
     'seed/row/enc(row_parts...)'; ``row_ties`` order rows of equal priority.
+    ``how``: as in ``draw_by_size``.
     """
-    picks = pick_rows_for_seeds(rows, [seed], groups, row_parts, columns, row_ties)
-    return draw_from_picks(picks, 0, n, seed, groups, columns, method)
+    return draw_by_size(rows, {n: seed}, **how).drop("sample_size")
 
 
 def sample_one_record(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:

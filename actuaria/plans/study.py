@@ -16,20 +16,17 @@ from actuaria.functions.cohort import eligible
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.joins import null_safe_join
 from actuaria.operators.sampling import (
-    SAMPLE_COLUMNS,
-    draw_cutoffs,
-    draw_from_picks,
+    draw_by_size,
     draw_one_record,
     drawn_rows,
-    lowest_n,
-    person_priority,
-    pick_rows_for_seeds,
-    rows_of_drawn,
+    people_of,
+    pick_rows,
     sample_one_record,
 )
 from actuaria.operators.summary import (
     DETAILED_GRAIN,
     MONEY,
+    annual_spend_per_person,
     by_year_start,
     canonical_summary,
     detailed_summary,
@@ -37,7 +34,7 @@ from actuaria.operators.summary import (
     total_amount,
 )
 from actuaria.session import materialize
-from actuaria.study import PERSON, STUDY_YEARS, Study
+from actuaria.study import STUDY_YEARS, Study
 
 
 def sample_study(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
@@ -55,31 +52,14 @@ def size_seed(seed: str, size: int) -> str:
     return f"{seed}-{int(size)}"
 
 
-def size_picks(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
-    """Every size's picked row per eligible person, from one scan, stored
-    once in the shared checkpoint folder."""
-    seeds = [size_seed(study.seed, m) for m in sizes]
-    return materialize(pick_rows_for_seeds(eligible(claims, study), seeds, person_total=True), "size-picks")
-
-
-def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int], picks: DataFrame | None = None) -> DataFrame:
+def size_samples(claims: DataFrame, study: Study, sizes: Sequence[int], people: DataFrame | None = None) -> DataFrame:
     """One-record samples of every size, stacked with a ``sample_size``
     column; each size is its own draw (seed text 'seed-size') and all are
     drawn in one pass, with the size as a group key."""
-    sizes = [int(m) for m in sizes]
-    picks = picks if picks is not None else size_picks(claims, study, sizes)
-    keys = ["report_year", *PERSON]
-    cands = None
-    for i, m in enumerate(sizes):
-        c = picks.select(
-            F.lit(m).cast("bigint").alias("sample_size"), *keys,
-            *[F.col(f"_pick{i}")[c].alias(c) for c in SAMPLE_COLUMNS if c not in keys],
-            person_priority(size_seed(study.seed, m), ["report_year"]).alias("_prio"),
-        )
-        cands = c if cands is None else cands.unionByName(c)
-    # The candidates are projections of the stored picks: no need to store them again.
-    drawn = lowest_n(cands, ["sample_size", "report_year"], "_prio", F.col("sample_size"), ties=list(PERSON), store=False)
-    return drawn.select("sample_size", *SAMPLE_COLUMNS)
+    rows = eligible(claims, study)
+    if people is None:
+        people = materialize(people_of(rows), "people")
+    return draw_by_size(rows, {int(m): size_seed(study.seed, m) for m in sizes}, people=people)
 
 
 def sized_summary(samples: DataFrame) -> DataFrame:
@@ -166,36 +146,31 @@ def _compare(pop: DataFrame, smp: DataFrame | None) -> DataFrame:
 
 def sample_vs_population(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
     """Per year, the one-claim sample's expanded spend against the eligible
-    population's spend; both sides come from one stored per-person pick."""
-    picks = materialize(pick_rows_for_seeds(eligible(claims, study), [study.seed], person_total=True), "picks")
-    sample = draw_from_picks(picks, 0, study.n, study.seed, method=method)
+    population's spend; people are drawn from the stored population."""
+    people = materialize(annual_spend_per_person(claims, study), "people")
+    sample = draw_one_record(eligible(claims, study), study.n, study.seed, method=method, people=people)
     smp = sample.groupBy("report_year").agg(
         F.count(F.lit(1)).alias("sample_people"), total_amount().alias("sample_total")
     )
-    return _compare(_totals_from_picks(picks), smp)
+    return _compare(_population(people), smp)
 
 
-def _totals_from_picks(picks: DataFrame) -> DataFrame:
-    """Eligible people and spend per year from stored per-person picks."""
-    return picks.groupBy("report_year").agg(
+def _population(people: DataFrame) -> DataFrame:
+    """Eligible people and spend per year from each person's annual spend."""
+    return people.groupBy("report_year").agg(
         F.count(F.lit(1)).alias("population_people"),
-        F.sum("_person_total").cast(MONEY).alias("population_total"),
+        F.sum("total_amount").cast(MONEY).alias("population_total"),
     )
 
 
 def sample_size_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> DataFrame:
-    """sample_vs_population for each candidate size, with the size's own seed.
-
-    The population side comes from the same stored per-person picks as the
-    samples, so the fact table is read once in all.
-    """
-    picks = size_picks(claims, study, sizes)
-    pop = _totals_from_picks(picks)
-    smp = size_samples(claims, study, sizes, picks=picks).groupBy("sample_size", "report_year").agg(
+    """sample_vs_population for each candidate size, with the size's own seed."""
+    people = materialize(annual_spend_per_person(claims, study), "people")
+    smp = size_samples(claims, study, sizes, people=people).groupBy("sample_size", "report_year").agg(
         F.count(F.lit(1)).alias("sample_people"), total_amount().alias("sample_total")
     )
     # One population row per year and size (a handful of rows).
-    pop = pop.withColumn("sample_size", F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in sizes])))
+    pop = _population(people).withColumn("sample_size", F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in sizes])))
     j = pop.join(smp, ["sample_size", "report_year"], "left")
     return _compare(j, None).select("sample_size", "report_year", "population_people", "population_total",
                                     "sample_people", "sample_total", "expanded_total", "relative_error")
@@ -221,7 +196,8 @@ def rule_mix_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> Dat
     smp = shares(size_samples(claims, study, sizes), ["sample_size", "report_year"], "sample_share")
     pop = pop.withColumn("sample_size", F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in sizes])))
     keys = ["sample_size", "report_year", "rule_code"]
-    j = null_safe_join(pop, smp, keys, "full")
+    # A sample lies inside its population, so no key is only on the right.
+    j = null_safe_join(pop, smp, keys, "left")
     err = F.coalesce(F.col("sample_share"), F.lit(0.0)) - F.coalesce(F.col("population_share"), F.lit(0.0))
     return j.select(*keys, "population_share", "sample_share", err.alias("share_error"))
 
@@ -229,17 +205,13 @@ def rule_mix_error(claims: DataFrame, study: Study, sizes: Sequence[int]) -> Dat
 def one_record_bias(claims: DataFrame, study: Study, method: str = "auto") -> DataFrame:
     """Per year, the one-claim sample's spend against the full eligible spend
     of the same people, showing how much one claim per person misses."""
-    rows = eligible(claims, study)
-    sample = draw_one_record(rows, study.n, study.seed, method=method)
-    one = sample.groupBy("report_year").agg(
-        F.count(F.lit(1)).alias("sampled_people"), total_amount().alias("one_record_total")
-    )
-    sampled = sample.select("report_year", *PERSON, person_priority(study.seed, ["report_year"]).alias("_prio"))
-    full_rows = rows_of_drawn(rows, draw_cutoffs(sampled), study.seed, null_safe=True)
-    full = full_rows.groupBy("report_year").agg(
-        total_amount().alias("full_total"), F.count(F.lit(1)).alias("full_services")
+    theirs = drawn_rows(eligible(claims, study), study.n, study.seed, null_safe=True, method=method)
+    j = pick_rows(theirs, [(study.seed, F.lit(True))]).groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("sampled_people"),
+        F.sum(F.col("_pick0.amount").cast(MONEY)).cast(MONEY).alias("one_record_total"),
+        F.sum("_person_total").cast(MONEY).alias("full_total"),
+        F.sum("_services").alias("full_services"),
     )
-    j = one.join(full, "report_year", "left").fillna(0, subset=["full_services"])
     ratio = F.when(
         F.col("one_record_total").isNotNull() & (F.col("one_record_total") != 0),
         F.col("full_total").cast("double") / F.col("one_record_total").cast("double"),

@@ -51,12 +51,11 @@ def write_path(
     With partition columns, only the partitions present in ``df`` are
     replaced (dynamic partition overwrite), so a per-year rerun rewrites its
     own years and leaves the others alone.  ``compact=True`` first gathers
-    each partition value into one task, giving one file per partition; use it
-    only for outputs whose size is bounded by the study's parameters
-    (samples of n people, summaries), never for data-sized tables.
+    each partition value, so that small ones are one file; Spark splits those
+    above its advisory partition size over several tasks.
     """
     if compact and partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
