@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,11 +17,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     columns are the left ones."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} would lose keys of the right side")
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    out = left.join(right, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out
-    return out.drop(*[right[c] for c in cols])
+    # Own names for the right keys: both sides may come from the same table.
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in cols})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in cols])
+    return left.join(right, same, how).drop(*[f"_right_{c}" for c in cols])

@@ -15,20 +15,21 @@ from actuaria.functions.cohort import eligible
 from actuaria.functions.columns import year_range
 from actuaria.operators.ranks import values_at_quantiles
 from actuaria.operators.summary import MONEY, annual_spend_per_person, total_amount
+from actuaria.session import materialize
 from actuaria.study import PERSON, Study
 
 
 def per_capita_cost_by_rule(claims: DataFrame, study: Study | None = None) -> DataFrame:
     """Annual spend per eligible member for each rule and year.
 
-    The eligible rows are aggregated once, to one row per year, rule and
+    The eligible rows are aggregated and stored once, as one row per year, rule and
     person (partial aggregation keeps a hot person cheap); users, members and
     spend all come from that much smaller table.
     """
     rows = eligible(claims, study or Study())
-    per_person = rows.groupBy("report_year", "rule_code", *PERSON).agg(
+    per_person = materialize(rows.groupBy("report_year", "rule_code", *PERSON).agg(
         F.sum(F.col("amount").cast(MONEY)).alias("_s")
-    )
+    ), "spend-by-rule")
     per_rule = per_person.groupBy("report_year", "rule_code").agg(
         F.sum("_s").cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("users")
     )
@@ -44,15 +45,15 @@ def per_capita_cost_by_rule(claims: DataFrame, study: Study | None = None) -> Da
 def rule_frequency_and_severity(claims: DataFrame, study: Study | None = None) -> DataFrame:
     """Uses per thousand members and average cost per use, per rule and year.
 
-    One aggregation to (year, rule, person) serves both the per-rule figures
+    One stored aggregation to (year, rule, person) serves both the per-rule figures
     and the year's member count.
     """
     rows = eligible(claims, study or Study())
-    per_person = rows.groupBy("report_year", "rule_code", *PERSON).agg(
+    per_person = materialize(rows.groupBy("report_year", "rule_code", *PERSON).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("amount").cast(MONEY)).alias("_s"),
         F.count("amount").alias("_priced"),
-    )
+    ), "use-by-rule")
     members = per_person.select("report_year", *PERSON).distinct().groupBy("report_year").agg(
         F.count(F.lit(1)).alias("members")
     )

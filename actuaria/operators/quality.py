@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actuaria.functions.columns import service_year, utc_date
 from actuaria.operators.ranks import values_at_quantiles
 from actuaria.operators.summary import MONEY, total_amount
+from actuaria.session import materialize
 from actuaria.study import PERSON
 
 
@@ -71,10 +73,9 @@ def duplicate_claim_rows(df: DataFrame) -> DataFrame:
 def claims_profile(df: DataFrame) -> DataFrame:
     """Row, null and exact distinct non-null counts of every column.
 
-    One pass: the columns are unpivoted into (column, value) pairs and
-    aggregated; distinct counts come from a de-duplicated pair set.
+    Row and null counts are one plain aggregate, so an empty table has its
+    columns too.  Distinct counts come from de-duplicated (column, value) pairs.
     """
-    from pyspark.sql import types as T
 
     def as_text(field):
         # Instants become epoch microseconds, so no time zone can merge two
@@ -84,15 +85,15 @@ def claims_profile(df: DataFrame) -> DataFrame:
             return F.unix_micros(c.cast("timestamp")).cast("string")
         return c.cast("string")
 
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in df.schema.fields
-    ])).alias("p")).select("p.*")
-    counts = pairs.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),
-    )
+    fields = df.schema.fields
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(f.name).alias(f"_{i}") for i, f in enumerate(fields)])
+    counts = totals.select("row_count", F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), (F.col("row_count") - F.col(f"_{i}")).alias("null_count"))
+        for i, f in enumerate(fields)
+    ])))
     distinct = (
-        pairs.where(F.col("value").isNotNull()).distinct()
+        df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in fields])))
+        .where(F.col("value").isNotNull()).distinct()
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     )
     return counts.join(distinct, "column_name", "left").select(
@@ -174,52 +175,45 @@ def insurer_name_variants(df: DataFrame) -> DataFrame:
 def activity_label_conflicts(df: DataFrame) -> DataFrame:
     """Activity codes with several names, several rules, or ruled and unruled rows.
 
-    Each label is first reduced to distinct (code, value) pairs, so the
-    distinct counts are ordinary counts after a partial aggregate.
+    Rows are first counted per code and label set, a small table from which
+    the distinct labels are counted.
     """
     rows = df.where(F.col("activity_code").isNotNull())
     per = rows.groupBy("activity_code", "activity_name", "rule_code").agg(F.count(F.lit(1)).alias("n"))
-    names = per.where(F.col("activity_name").isNotNull()).select("activity_code", "activity_name").distinct() \
-        .groupBy("activity_code").agg(F.count(F.lit(1)).alias("name_count"))
-    rules = per.where(F.col("rule_code").isNotNull()).select("activity_code", "rule_code").distinct() \
-        .groupBy("activity_code").agg(F.count(F.lit(1)).alias("rule_count"))
-    unruled = per.groupBy("activity_code").agg(
-        F.coalesce(F.sum(F.when(F.col("rule_code").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("unruled_rows")
-    )
-    j = unruled.join(names, "activity_code", "left").join(rules, "activity_code", "left").select(
-        "activity_code",
-        F.coalesce("name_count", F.lit(0)).cast("bigint").alias("name_count"),
-        F.coalesce("rule_count", F.lit(0)).cast("bigint").alias("rule_count"),
-        "unruled_rows",
-    )
-    return j.where(
+    return per.groupBy("activity_code").agg(
+        F.countDistinct("activity_name").alias("name_count"),
+        F.countDistinct("rule_code").alias("rule_count"),
+        F.coalesce(F.sum(F.when(F.col("rule_code").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("unruled_rows"),
+    ).where(
         (F.col("name_count") > 1) | (F.col("rule_count") > 1)
         | ((F.col("rule_count") >= 1) & (F.col("unruled_rows") > 0))
     )
 
 
-def _prevailing(df: DataFrame, key: str, col: str) -> DataFrame:
+def prevailing(counted: DataFrame, key: str, col: str) -> DataFrame:
     """The non-null value of ``col`` on most rows of each key, ties to the
-    smallest value: (key, value) counts, the top count per key, then the
-    smallest value holding it."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.groupBy(key).agg(F.max("_n").alias("_n"))
-    return counts.join(top, [key, "_n"]).groupBy(key).agg(F.min(col).alias(col))
+    smallest value.  ``counted`` has a number of rows ``n`` on each row."""
+    counts = counted.where(F.col(key).isNotNull() & F.col(col).isNotNull()).groupBy(key, col).agg(F.sum("n").alias("_n"))
+    # The smallest struct has the most rows, then the smallest value.
+    return counts.groupBy(key).agg(F.min(F.struct(-F.col("_n"), F.col(col)))[col].alias(col))
 
 
 def activity_catalog(df: DataFrame) -> DataFrame:
-    """One row per activity code: prevailing labels, rows and first/last year."""
-    rows = df.where(F.col("activity_code").isNotNull())
-    base = rows.groupBy("activity_code").agg(
-        F.count(F.lit(1)).alias("services"),
-        F.min("report_year").alias("first_year"),
-        F.max("report_year").alias("last_year"),
+    """One row per activity code: prevailing labels, rows and first/last year.
+
+    Claims are read once, into a stored count per code and label set."""
+    labels = ["activity_name", "activity_desc", "activity_type", "rule_code"]
+    counted = materialize(
+        df.where(F.col("activity_code").isNotNull()).groupBy("activity_code", *labels).agg(
+            F.count(F.lit(1)).alias("n"), F.min("report_year").alias("first"), F.max("report_year").alias("last")
+        ), "label-counts",
     )
-    out = base
-    for c in ("activity_name", "activity_desc", "activity_type", "rule_code"):
-        out = out.join(_prevailing(rows, "activity_code", c), "activity_code", "left")
-    return out.select("activity_code", "activity_name", "activity_desc", "activity_type",
-                      "rule_code", "services", "first_year", "last_year")
+    out = counted.groupBy("activity_code").agg(
+        F.sum("n").alias("services"), F.min("first").alias("first_year"), F.max("last").alias("last_year")
+    )
+    for c in labels:
+        out = out.join(prevailing(counted, "activity_code", c), "activity_code", "left")
+    return out.select("activity_code", *labels, "services", "first_year", "last_year")
 
 
 def amount_outliers(df: DataFrame, min_rows: int = 20, factor: int = 10) -> DataFrame:
@@ -231,13 +225,14 @@ def amount_outliers(df: DataFrame, min_rows: int = 20, factor: int = 10) -> Data
     so a hot code (one consultation holds a tenth of all rows) is never
     sorted in one task.
     """
-    # Copies of a claim are identical, so one row per claim_id of just the
-    # three needed columns is enough; the de-duplication shuffles only them.
-    once = df.select("claim_id", "activity_code", "amount").dropDuplicates(["claim_id"])
+    # Copies of a claim are identical, so the distinct rows of the three needed
+    # columns are one row per claim.
+    once = materialize(df.select("claim_id", "activity_code", "amount").distinct(), "claim-amounts")
     pos = once.where(F.col("activity_code").isNotNull() & (F.col("amount") > 0))
-    med = values_at_quantiles(pos, ["activity_code"], "amount", [0.5], min_count=min_rows).select(
+    # Stored, so that Spark sees its size when it chooses the join.
+    med = materialize(values_at_quantiles(pos, ["activity_code"], "amount", [0.5], min_count=min_rows).select(
         "activity_code", F.col("value_at").alias("median_amount")
-    )
+    ), "medians")
     j = once.join(med, "activity_code")
     return j.where(F.col("amount") > F.col("median_amount") * factor).select(
         "claim_id", "activity_code", "amount", "median_amount",

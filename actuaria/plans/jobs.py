@@ -11,6 +11,7 @@ its own, and one pass over the fact table serves every year.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
 from actuaria.operators.classify import classify_any_version
+from actuaria.operators.cleaning import check_claims, unify_names
 from actuaria.operators.sampling import drawn_rows, sample_one_record
 from actuaria.operators.summary import (
     canonical_summary,
@@ -33,6 +35,9 @@ from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CLAIMS_SCHEMA, CROSSWALK_
 from actuaria.study import Study
 
 
+log = logging.getLogger(__name__)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -104,6 +109,16 @@ def run_classified_one_record_study(
     return _read(spark, f"{out}/summary").select(*summary.columns)
 
 
+def run_standardise(spark: SparkSession, claims: DataFrame, out: str) -> DataFrame:
+    """Store the clean claims, and the unusable ones with the reason under
+    ``quarantine``.  Returns the stored clean claims."""
+    require_columns(claims, CLAIMS_SCHEMA, "claims")
+    checked = materialize(check_claims(claims), "checked-claims")
+    write_path(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    write_path(unify_names(checked.where(F.col("reason").isNull()).drop("reason")), f"{out}/clean")
+    return _read(spark, f"{out}/clean")
+
+
 def run_cohort_extract(spark: SparkSession, claims: DataFrame, out: str, study: Study | None = None) -> DataFrame:
     """Store the eligible services of the study years, partitioned by year."""
     require_columns(claims, CLAIMS_SCHEMA, "claims")
@@ -132,6 +147,7 @@ def run_unclassified_audit(spark: SparkSession, claims: DataFrame, table: str, s
     audit = spark.table(table).where(F.col("rule_code").isNull())
     kept = materialize(audit, "unclassified-audit")
     count = kept.count()
+    log.info("%d groups of services without a rule", count)
     truncate_table(spark, table)
     drop_table(spark, table)
     return kept, count

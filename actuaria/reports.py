@@ -537,6 +537,12 @@ def contributory_study(
     return jobs.run_sample_study(spark, _claims(spark, d), f"{checkpoint_root(spark)}/actuaria/runs/{run}", study)
 
 
+def standardise_claims(spark: SparkSession, d: str) -> DataFrame:
+    """Claims cleaned once for all studies: one copy each, uniform codes and names.
+    Rows without a person or an amount are stored apart, with the reason."""
+    return jobs.run_standardise(spark, _claims(spark, d), scratch_path(spark, "standardise_claims"))
+
+
 # Streams -----------------------------------------------------------------------
 
 def _arrivals(spark, d, name):

@@ -56,3 +56,9 @@ def test_profile_counts(spark):
     out = {r["column_name"]: r for r in quality.claims_profile(frame(spark, rows)).collect()}
     assert (out["amount"]["row_count"], out["amount"]["null_count"], out["amount"]["distinct_count"]) == (3, 1, 1)
     assert out["claim_id"]["distinct_count"] == 2 and len(out) == 17
+
+
+def test_profile_of_an_empty_table_has_every_column(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    rows = sorted(tuple(r) for r in quality.claims_profile(empty).collect())
+    assert rows == [("a", 0, 0, 0), ("b", 0, 0, 0)]
