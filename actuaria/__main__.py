@@ -6,6 +6,13 @@
 The tables folder holds claims.parquet, claims_raw.parquet and
 crosswalk.parquet.  The result is written as Parquet to --out, replacing
 what is there; --show prints a few rows instead.
+
+    python -m actuaria sample_study --tables /data/claims_folder --out /data/out/two-million \\
+        --run two-million --n 2000000 --years 2021 2022
+
+--run names the folder of stored tables and stream progress, so that a stopped
+run can be started again.  --n, --seed, --years, --insurers and --regime change
+the study.
 """
 
 from __future__ import annotations
@@ -14,8 +21,11 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from actuaria import reports
-from actuaria.session import build_session
+from actuaria.session import RUN, build_session, remove_scratch
+from actuaria.study import Study
 
 
 def report_names() -> list[str]:
@@ -25,6 +35,13 @@ def report_names() -> list[str]:
     )
 
 
+def study_changes(a: argparse.Namespace) -> dict:
+    """The study parameters given on the command line."""
+    given = {"n": a.n, "seed": a.seed, "years": a.years, "insurers": a.insurers, "regime": a.regime}
+    given = {k: tuple(v) if isinstance(v, list) else v for k, v in given.items() if v is not None}
+    return {k: None if v in ("all", ("all",)) else v for k, v in given.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="python -m actuaria", description=__doc__.splitlines()[0])
     p.add_argument("report", nargs="?", help="report name (see --list)")
@@ -33,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     p.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     p.add_argument("--list", action="store_true", help="list the reports and what they answer")
+    p.add_argument("--run", help="name of the run; the same name goes on with or rewrites its tables")
+    p.add_argument("--n", type=int, help="people drawn per year")
+    p.add_argument("--seed", help="seed text of the draw")
+    p.add_argument("--years", type=int, nargs="+", help="report years")
+    p.add_argument("--insurers", nargs="+", help="insurer codes, or 'all'")
+    p.add_argument("--regime", help="regime code, or 'all'")
     a = p.parse_args(argv)
     if a.list:
         for n in report_names():
@@ -42,12 +65,25 @@ def main(argv: list[str] | None = None) -> int:
     if a.report not in report_names() or not a.tables or not (a.out or a.show):
         p.print_usage(sys.stderr)
         return 2
+    report = getattr(reports, a.report)
+    changes = study_changes(a)
+    if changes and "study" not in inspect.signature(report).parameters:
+        print(f"{a.report} has no study parameters", file=sys.stderr)
+        return 2
+    own_session = SparkSession.getActiveSession() is None
     spark = build_session(master=a.master, app=f"actuaria-{a.report}")
-    df = getattr(reports, a.report)(spark, a.tables)
-    if a.show:
-        df.show(a.show, truncate=False)
-    else:
-        df.write.mode("overwrite").parquet(a.out)
+    if a.run:
+        spark.conf.set(RUN, a.run)
+    try:
+        df = report(spark, a.tables, study=Study(**{"n": reports.STUDY_N, "seed": reports.SEED} | changes)) if changes else report(spark, a.tables)
+        if a.show:
+            df.show(a.show, truncate=False)
+        else:
+            df.write.mode("overwrite").parquet(a.out)
+    finally:
+        spark.conf.unset(RUN)
+        if own_session:
+            remove_scratch(spark)
     return 0
 
 

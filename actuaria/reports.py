@@ -9,6 +9,7 @@ return the stored table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from actuaria.plans import estimation as est
 from actuaria.plans import jobs
 from actuaria.plans import learning as ml
 from actuaria.plans import study as st
-from actuaria.session import checkpoint_root, scratch_path
+from actuaria.session import checkpoint_root, output_path, run_name
 from actuaria.sources import catalog
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, describe, read_table
 from actuaria.streaming import jobs as stream
@@ -59,33 +60,33 @@ def _study(n=STUDY_N) -> Study:
 
 # Samples and studies ---------------------------------------------------------
 
-def sample_study(spark: SparkSession, d: str) -> DataFrame:
+def sample_study(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Flagship study: n eligible people per study year, one claim each, summarised at
     the detailed grain and stacked over the years; stores per-year samples, per-year
     summaries and the stacked summary."""
-    return jobs.run_sample_study(spark, _claims(spark, d), scratch_path(spark, "sample_study"), _study())
+    return jobs.run_sample_study(spark, _claims(spark, d), output_path(spark, "sample_study"), study or _study())
 
 
-def sample_study_by_size(spark: SparkSession, d: str) -> DataFrame:
+def sample_study_by_size(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """The flagship study repeated for 0.5, 1, 2 and 4 million people per year, each
     size its own draw, to judge which sample size suffices; stores one stacked summary
     per size."""
-    out = scratch_path(spark, "sample_study_by_size")
-    return jobs.run_sample_study_by_size(spark, _claims(spark, d), out, _study(), SIZES)
+    out = output_path(spark, "sample_study_by_size")
+    return jobs.run_sample_study_by_size(spark, _claims(spark, d), out, study or _study(), SIZES)
 
 
-def sample_one_record(spark: SparkSession, d: str) -> DataFrame:
+def sample_one_record(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """The flagship study's stored sample: n eligible people per year with one whole
     claim each, one table partition per year."""
-    out = scratch_path(spark, "sample_one_record")
-    catalog.write_path(smp.sample_one_record(_claims(spark, d), _study()), out, ["report_year"], compact=True)
+    out = output_path(spark, "sample_one_record")
+    catalog.write_path(smp.sample_one_record(_claims(spark, d), study or _study()), out, ["report_year"], compact=True)
     return spark.read.parquet(out).select(*smp.SAMPLE_COLUMNS)
 
 
-def sample_per_insurer(spark: SparkSession, d: str) -> DataFrame:
+def sample_per_insurer(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """n eligible people per year within each study insurer, one claim each, for
     insurer-level premium studies."""
-    return smp.sample_per_insurer(_claims(spark, d), _study())
+    return smp.sample_per_insurer(_claims(spark, d), study or _study())
 
 
 def sample_roster(spark: SparkSession, d: str) -> DataFrame:
@@ -97,7 +98,7 @@ def sample_roster(spark: SparkSession, d: str) -> DataFrame:
 def sample_full_history(spark: SparkSession, d: str) -> DataFrame:
     """Every service of the year of each roster person, repeats kept: the true annual
     use of sampled people; stored per year."""
-    out = scratch_path(spark, "sample_full_history")
+    out = output_path(spark, "sample_full_history")
     catalog.write_path(smp.sample_full_history(_claims(spark, d), HISTORY_N, SEED, STUDY_YEARS), out, ["report_year"])
     return spark.read.parquet(out).select(*smp.FULL_HISTORY_COLUMNS)
 
@@ -107,52 +108,52 @@ def sample_distinct_history(spark: SparkSession, d: str) -> DataFrame:
     return smp.sample_distinct_history(_claims(spark, d), HISTORY_N, SEED, STUDY_YEARS)
 
 
-def full_history_summary(spark: SparkSession, d: str) -> DataFrame:
+def full_history_summary(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Detailed summary over all eligible services of the people the flagship study
     draws, instead of one claim each."""
-    return st.full_history_summary(_claims(spark, d), _study())
+    return st.full_history_summary(_claims(spark, d), study or _study())
 
 
-def one_record_bias(spark: SparkSession, d: str) -> DataFrame:
+def one_record_bias(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Per year, the one-claim sample's spend against the full eligible spend of the
     same people: how much one claim per person misses."""
-    return st.one_record_bias(_claims(spark, d), _study())
+    return st.one_record_bias(_claims(spark, d), study or _study())
 
 
-def sample_vs_population(spark: SparkSession, d: str) -> DataFrame:
+def sample_vs_population(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Per year, the flagship sample's spend expanded to the population against the
     eligible population's actual spend."""
-    return st.sample_vs_population(_claims(spark, d), _study())
+    return st.sample_vs_population(_claims(spark, d), study or _study())
 
 
-def sample_size_error(spark: SparkSession, d: str) -> DataFrame:
+def sample_size_error(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """The expansion error of the one-claim sample for each candidate sample size."""
-    return st.sample_size_error(_claims(spark, d), _study(), SIZES)
+    return st.sample_size_error(_claims(spark, d), study or _study(), SIZES)
 
 
-def rule_mix_error(spark: SparkSession, d: str) -> DataFrame:
+def rule_mix_error(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """For each candidate sample size, year and service-group rule, the rule's
     share of spend in the one-claim sample against its share in the eligible
     population: whether a sample of that size reproduces the service mix."""
-    return st.rule_mix_error(_claims(spark, d), _study(), SIZES)
+    return st.rule_mix_error(_claims(spark, d), study or _study(), SIZES)
 
 
-def adequate_sample_size(spark: SparkSession, d: str) -> DataFrame:
+def adequate_sample_size(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Smallest size on a doubling ladder (100, 200, 400, ...) whose mean annual spend
     per person is within 2% of the population's."""
-    return est.adequate_sample_size(_claims(spark, d), _study())
+    return est.adequate_sample_size(_claims(spark, d), study or _study())
 
 
-def bootstrap_spend_interval(spark: SparkSession, d: str) -> DataFrame:
+def bootstrap_spend_interval(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Bootstrap confidence interval of mean annual spend per sampled person, per study
     year."""
-    return est.bootstrap_spend_interval(_claims(spark, d), _study())
+    return est.bootstrap_spend_interval(_claims(spark, d), study or _study())
 
 
-def repeated_persons(spark: SparkSession, d: str) -> DataFrame:
+def repeated_persons(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """People appearing twice in a year of the one-claim sample; a correct draw gives no
     rows."""
-    return qa.repeated_persons(smp.sample_one_record(_claims(spark, d), _study()))
+    return qa.repeated_persons(smp.sample_one_record(_claims(spark, d), study or _study()))
 
 
 # Classification ----------------------------------------------------------------
@@ -160,21 +161,21 @@ def repeated_persons(spark: SparkSession, d: str) -> DataFrame:
 def classify_claims(spark: SparkSession, d: str) -> DataFrame:
     """Raw services of 2018-2022 classified through the crosswalk (any catalogue
     version, every match kept, labels defaulted); stores the classified table."""
-    return jobs.run_classification(spark, _raw(spark, d), _crosswalk(spark, d), scratch_path(spark, "classify"))
+    return jobs.run_classification(spark, _raw(spark, d), _crosswalk(spark, d), output_path(spark, "classify"))
 
 
-def classified_study(spark: SparkSession, d: str) -> DataFrame:
+def classified_study(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """Classify raw services, draw n people per report year with all their classified
     services, and summarise spend by canonical procedure."""
-    out = scratch_path(spark, "classified_study")
-    return jobs.run_classified_study(spark, _raw(spark, d), _crosswalk(spark, d), out, _study(HISTORY_N))
+    out = output_path(spark, "classified_study")
+    return jobs.run_classified_study(spark, _raw(spark, d), _crosswalk(spark, d), out, study or _study(HISTORY_N))
 
 
 def classified_one_record_study(spark: SparkSession, d: str) -> DataFrame:
     """Classify raw services, draw n people per report year (2020-2022) with one
     classified service each, and summarise by canonical procedure."""
     study = Study(years=(2020, 2021, 2022), n=HISTORY_N, seed=SEED)
-    out = scratch_path(spark, "classified_one_record_study")
+    out = output_path(spark, "classified_one_record_study")
     return jobs.run_classified_one_record_study(spark, _raw(spark, d), _crosswalk(spark, d), out, study)
 
 
@@ -188,7 +189,7 @@ def canonical_population_summary(spark: SparkSession, d: str) -> DataFrame:
     """Spend and frequency of every classified raw service by year, insurer, regime,
     rule and canonical procedure, fan-out copies included."""
     classified = cls.classify_any_version(_raw(spark, d), _crosswalk(spark, d))
-    out = scratch_path(spark, "canonical_population_summary")
+    out = output_path(spark, "canonical_population_summary")
     catalog.write_path(summ.canonical_summary(classified, with_rule_name=True), out)
     return spark.read.parquet(out)
 
@@ -227,19 +228,19 @@ def claims_rule_mismatch(spark: SparkSession, d: str) -> DataFrame:
 def population_summary(spark: SparkSession, d: str) -> DataFrame:
     """Cost and frequency of every claims row at the detailed grain, with no filter;
     stored."""
-    return jobs.run_population_summary(spark, _claims(spark, d), scratch_path(spark, "population_summary"))
+    return jobs.run_population_summary(spark, _claims(spark, d), output_path(spark, "population_summary"))
 
 
 def cohort_summary(spark: SparkSession, d: str) -> DataFrame:
     """Cost and frequency of all eligible services, any report year, at the detailed
     grain; stored."""
-    return jobs.run_cohort_summary(spark, _claims(spark, d), scratch_path(spark, "cohort_summary"))
+    return jobs.run_cohort_summary(spark, _claims(spark, d), output_path(spark, "cohort_summary"))
 
 
 def person_activity_spend(spark: SparkSession, d: str) -> DataFrame:
     """Eligible spend per report year, person, activity and rule: the table the
     unclassified audit reads; stored."""
-    out = scratch_path(spark, "person_activity_spend")
+    out = output_path(spark, "person_activity_spend")
     catalog.write_path(summ.person_activity_spend(_claims(spark, d)), out)
     return spark.read.parquet(out)
 
@@ -270,7 +271,7 @@ def annual_spend_per_person(spark: SparkSession, d: str) -> DataFrame:
 def cohort_claims_extract(spark: SparkSession, d: str) -> DataFrame:
     """The eligible services of the study years stored as their own table, partitioned
     by report year, the input every sample reads."""
-    return jobs.run_cohort_extract(spark, _claims(spark, d), scratch_path(spark, "cohort_extract"))
+    return jobs.run_cohort_extract(spark, _claims(spark, d), output_path(spark, "cohort_extract"))
 
 
 # Actuarial figures -------------------------------------------------------------
@@ -475,7 +476,7 @@ def activity_cost_clusters(spark, d):
 def ingest_claims(spark, d):
     """Delivered claims files loaded under the declared schema, refusing mismatching
     files; partitioned by report year."""
-    loaded, _refused = catalog.ingest_files(spark, [f"{d}/claims.parquet"], scratch_path(spark, "ingest"))
+    loaded, _refused = catalog.ingest_files(spark, [f"{d}/claims.parquet"], output_path(spark, "ingest"))
     return loaded
 
 
@@ -540,7 +541,7 @@ def contributory_study(
 def standardise_claims(spark: SparkSession, d: str) -> DataFrame:
     """Claims cleaned once for all studies: one copy each, uniform codes and names.
     Rows without a person or an amount are stored apart, with the reason."""
-    return jobs.run_standardise(spark, _claims(spark, d), scratch_path(spark, "standardise_claims"))
+    return jobs.run_standardise(spark, _claims(spark, d), output_path(spark, "standardise_claims"))
 
 
 # Streams -----------------------------------------------------------------------
@@ -556,8 +557,8 @@ def _arrivals(spark, d, name):
 
 def _stream_aggregate(spark, d, transform, purpose):
     source, own = _arrivals(spark, d, "claims")
-    out = scratch_path(spark, purpose)
-    table = f"{purpose}_{uuid.uuid4().hex[:10]}"
+    out = output_path(spark, purpose)
+    table = f"{purpose}_{re.sub(r'[^A-Za-z0-9]', '_', run_name(spark) or uuid.uuid4().hex[:10])}"
     return stream.run_aggregate(
         spark, source, transform, f"{out}/table", f"{out}/checkpoint", file_glob=own, table=table
     )
@@ -590,7 +591,7 @@ def streaming_load_monitor(spark, d):
 
 def streaming_dedup_claims(spark, d):
     """Each service line passed on once, repeated loads dropped, as claims arrive."""
-    out = scratch_path(spark, "stream_dedup")
+    out = output_path(spark, "stream_dedup")
     source, own = _arrivals(spark, d, "claims")
     return stream.run_append(spark, source, stream.dedup_stream, f"{out}/table", f"{out}/checkpoint", file_glob=own)
 
@@ -598,7 +599,7 @@ def streaming_dedup_claims(spark, d):
 def streaming_classify_claims(spark, d):
     """Raw services classified as they arrive and appended to the classified table
     exactly once."""
-    out = scratch_path(spark, "stream_classify")
+    out = output_path(spark, "stream_classify")
     crosswalk = _crosswalk(spark, d)
     source, own = _arrivals(spark, d, "claims_raw")
     return stream.run_append(

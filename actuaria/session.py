@@ -59,6 +59,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+#: The session setting that names a run.
+RUN = "spark.actuaria.run"
+
+
+def run_name(spark: SparkSession) -> str | None:
+    return spark.conf.get(RUN, None) or None
+
+
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps its results and progress.
+
+    In a session whose setting ``spark.actuaria.run`` names a run, it is that
+    run's own folder, so a rerun after a stop goes on from what is stored there
+    or writes the same tables again.  Without a name it is a fresh folder.
+    """
+    run = run_name(spark)
+    return f"{checkpoint_root(spark)}/actuaria/runs/{run}/{purpose}" if run else scratch_path(spark, purpose)
+
+
 def remove_scratch(spark: SparkSession) -> int:
     """Delete the folders this process created with ``scratch_path``.
 

@@ -15,6 +15,8 @@ micro-batch exactly once.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,32 +89,29 @@ def publish_table(
     table: str,
     available_now: bool = True,
     trigger_seconds: int = 60,
-    keep: int = 2,
+    keep_seconds: int = 3600,
 ) -> StreamingQuery:
     """Run an aggregating stream and publish its full result as catalog
-    table ``table`` after every micro-batch.
+    view ``table`` after every micro-batch.
 
-    Each batch writes a new folder ``<sink>/batch=<id>`` (a replayed batch
-    rewrites its own folder), then the table is pointed at it in one catalog
-    step, so readers of the table see the previous or the new result, never
-    a partial one.  Of the folders written by this process, the newest
-    ``keep`` are kept.
+    Each attempt at a batch writes a folder of its own, then the view is
+    pointed at it in one catalog step, so readers in any session see the previous
+    or the new result, never a partial one.  Folders written by this call are
+    removed ``keep_seconds`` after their replacement, when slow readers are done.
     """
     written: list[str] = []
+    replaced: list[tuple[float, str]] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = f"{sink}/batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(path)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {table}")
-        else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-        if path not in written:
-            written.append(path)
-        while len(written) > keep:
-            _delete_own_folder(spark, written.pop(0))
+        path = f"{sink}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+        now = time.monotonic()
+        replaced.extend((now, old) for old in written)
+        written[:] = [path]
+        while replaced and now - replaced[0][0] > keep_seconds:
+            _delete_own_folder(spark, replaced.pop(0)[1])
 
     w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")

@@ -53,3 +53,14 @@ def test_full_history_does_not_shuffle_claims_by_person(tables):
 def test_service_year_filter_reaches_the_scan(tables):
     plan = _plan(classify.classify_any_version(tables["claims_raw"], tables["crosswalk"]))
     assert "GreaterThanOrEqual(service_date" in plan and "LessThan(service_date" in plan
+
+
+def test_only_rows_of_drawn_people_are_shuffled_with_their_texts(tables):
+    plan = _plan(sampling.sample_one_record(tables["claims"], Study(n=100)))
+    # Nodes are listed from the result down: the rows meet the draw's cutoffs below
+    # the aggregate that carries their descriptions to other tasks.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    first = plan.index(shuffles[0])
+    assert plan.index("BroadcastHashJoin") > first
+    before_cutoffs = plan[plan.index("BroadcastExchange"):]
+    assert "activity_desc" not in before_cutoffs

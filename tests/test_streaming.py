@@ -112,11 +112,11 @@ def test_published_table_switches_versions(spark, sf001):
         c.write.parquet(os.path.join(src, f"part{i}"))
     q = stream.publish_table(
         stream.population_summary_stream(stream.read_stream(spark, src + "/*", max_files_per_trigger=1)),
-        f"{out}/table", f"{out}/ck", "published_population_summary",
+        f"{out}/table", f"{out}/ck", "published_population_summary", keep_seconds=0,
     )
     stream.run_to_end(q)
     got = bag(tuple(r) for r in spark.table("published_population_summary").collect())
     want = bag(tuple(r) for r in population_summary(read_table(spark, sf001, "claims")).collect())
     assert got == want
-    # Four batches ran; only the newest two folders this run wrote remain.
-    assert len([d for d in os.listdir(f"{out}/table") if d.startswith("batch=")]) == 2
+    # Four batches ran; the current folder and the one just replaced remain.
+    assert len([d for d in os.listdir(f"{out}/table") if d.startswith("batch-")]) == 2
