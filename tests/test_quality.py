@@ -62,3 +62,10 @@ def test_profile_of_an_empty_table_has_every_column(spark):
     empty = spark.createDataFrame([], "a string, b int")
     rows = sorted(tuple(r) for r in quality.claims_profile(empty).collect())
     assert rows == [("a", 0, 0, 0), ("b", 0, 0, 0)]
+
+
+def test_repeated_persons_finds_people_with_two_rows_in_a_year(spark):
+    rows = [(2020, "CC", "1"), (2020, "CC", "1"), (2021, "CC", "1"), (2020, "TI", "1"), (2020, "CC", None), (2020, "CC", None)]
+    sample = spark.createDataFrame(rows, "report_year int, id_type string, id_number string")
+    found = {tuple(r) for r in quality.repeated_persons(sample).collect()}
+    assert found == {(2020, "CC", "1", 2), (2020, "CC", None, 2)}
