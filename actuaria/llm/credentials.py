@@ -10,7 +10,9 @@ that its characters suggest:
 
 A run that no test refutes may still be too short to tell.  Its evidence is the
 likelihood ratio of "drawn at random from the encoding" against "written like
-the rest of this text".  If the run is ordinary, the ratio has mean 1 at most at
+the rest of this text".  The rest is what stands outside all long runs, so that keys
+don't make each other look ordinary; the shares of usual writing stand in where a
+text has little else.  If the run is ordinary, the ratio has mean 1 at most at
 every length, so short runs can't reach a high one by luck.  The ratios of a
 text are cut by the Benjamini-Hochberg rule for such evidence (an e-value), which
 holds the expected share of false finds below ``FALSE_SHARE``.
@@ -39,6 +41,7 @@ NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}")
+LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = [
@@ -51,6 +54,23 @@ ENCODINGS = [
 ]
 REFUTED = 0.001
 FALSE_SHARE = 0.001
+# Small letters of usual writing, in 10,000; it has few capitals, digits and marks.
+LETTERS = (817, 149, 278, 425, 1270, 223, 202, 609, 697, 15, 77, 403, 241, 675, 751, 193, 10, 599, 633, 906, 276, 98, 236, 15, 197, 7)
+USUAL_WEIGHT = 256
+# The share of characters that can't stand in a run, such as spaces.
+BREAKS = 0.2
+
+
+def _usual_counts() -> np.ndarray:
+    """Characters of runs, as often as ``USUAL_WEIGHT`` characters of usual writing have them."""
+    shares = np.zeros(256)
+    letters = np.array(LETTERS) / sum(LETTERS)
+    for characters, own in ((LOWER, 0.95 * letters), (LOWER.upper(), 0.015 * letters + 0.015 / 26), (DIGITS, 0.001), ("+/_-", 0.0025)):
+        shares[[ord(c) for c in characters]] = own
+    return USUAL_WEIGHT * shares / shares.sum()
+
+
+USUAL = _usual_counts()
 
 
 def _value_tables() -> list[np.ndarray]:
@@ -99,7 +119,7 @@ def battery(values: np.ndarray, size: int) -> float:
 def _evidence(run: bytes, written: np.ndarray) -> float:
     """Log likelihood ratio of a random string against ordinary writing, or
     minus infinity if it isn't random.  ``written``: the log share of each
-    character in the whole text."""
+    character in ordinary writing."""
     codes = np.frombuffer(run.rstrip(b"="), np.uint8)
     if run[:1].isdigit() and run.isdigit():
         return -np.inf
@@ -108,7 +128,7 @@ def _evidence(run: bytes, written: np.ndarray) -> float:
         if (values >= 0).all():
             if battery(values, len(characters)) < REFUTED:
                 return -np.inf
-            # The text's own shares are of sets of characters, not of their order.
+            # These shares are of sets of characters, not of their order.
             return -len(codes) * log(len(characters)) - float(written[codes].sum())
     return -np.inf
 
@@ -119,8 +139,10 @@ def random_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int
     runs = [(a, b) for a, b in runs if not any(a < d and c < b for c, d in taken)]
     if not runs:
         return []
-    counts = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256) + 1.0
-    written = np.log(counts / counts.sum())
+    rest = np.frombuffer(LONG.sub("", text).encode("utf-8", "surrogatepass"), np.uint8)
+    # The breaks' share is fixed, or those of a list of names would make every name look rare.
+    counts = np.where(USUAL > 0, np.bincount(rest, minlength=256) + USUAL, 1.0)
+    written = np.log((1 - BREAKS) * counts / counts[USUAL > 0].sum())
     found = sorted(((_evidence(text[a:b].encode(), written), a, b) for a, b in runs), reverse=True)
     keep = max((k for k, (e, _, _) in enumerate(found, 1) if e >= log(len(found) / (k * FALSE_SHARE))), default=0)
     return sorted((a, b) for _, a, b in found[:keep])
