@@ -8,7 +8,8 @@ sequence fewer is needed.
 
 The work is a tree: nodes of some thousand pieces are packed side by side, and
 each hands the pieces of its emptiest sequences to the next level, where they
-meet those of other nodes.
+meet those of other nodes.  Only lengths take part; the tokens wait in a stored table
+and join their places at the end.
 
 Null and empty texts are documents of the closing token alone.  Repeated rows
 are packed as often as they occur.
@@ -20,7 +21,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +77,8 @@ def _loaded(rules: str) -> tuple:
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of each piece.
-    ``tokenizer`` is the path of a tokenizer file on the driver."""
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of each piece: its tokens as
+    little-endian 32-bit numbers.  ``tokenizer`` is the path of a tokenizer file on the driver."""
     rules, closing = Path(tokenizer).read_text("utf-8"), np.array([CLOSING], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +92,13 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
                     for k, start in enumerate(range(0, len(ids), 4 * length)):
                         own = ids[start : start + 4 * length]
                         rows.append(row)
-                        out.append((k, start // 4, len(own) // 4, crc32(own)))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *columns], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                        out.append((k, start // 4, len(own) // 4, own))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *columns], ["doc_id", "piece", "start", "length", "ids"])
 
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return docs.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
 
 
 def best_fit(lengths: list[int], room: int) -> list[list[int]]:
@@ -190,9 +190,11 @@ def _pack(level: int, last: bool, room: int):
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """The pieces of all documents, each with its ``sequence_id`` and its ``offset`` there."""
-    rows = materialize(pieces(docs, tokenizer, length), "pieces")
-    rows = rows.withColumns({"sequence_id": F.lit(-1).cast("long"), "offset": F.lit(0).cast("long")})
+    """The pieces of all documents with their tokens, each with its ``sequence_id`` and its
+    ``offset`` there."""
+    # Repeated rows have equal ids and pieces, so each stored piece gets a number of its own.
+    stored = materialize(pieces(docs, tokenizer, length).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    rows = stored.drop("ids").withColumns({"sequence_id": F.lit(-1).cast("long"), "offset": F.lit(0).cast("long")})
     placed, level = [], 0
     while True:
         nodes = max(1, -(-rows.count() // NODE))
@@ -207,4 +209,4 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     result = placed[0]
     for more in placed[1:]:
         result = result.union(more)
-    return result
+    return result.join(stored.select("number", "ids"), "number").drop("number")

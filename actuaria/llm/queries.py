@@ -82,4 +82,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens.  The environment
     variable TOKENIZER_DIR names the folder of tokenizer files."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(_table(spark, folder, "documents"), tokenizer)
+    packed = packing.pack(_table(spark, folder, "documents"), tokenizer)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

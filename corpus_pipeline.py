@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what its predecessor kept and returns documents with the same
-columns; the last returns their places in sequences.
+columns; the last returns their tokens and the places of these in sequences.
 """
 
 from __future__ import annotations
@@ -39,9 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents' places in training sequences.  TOKENIZER_DIR names the folder of
-    tokenizer files."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Documents' tokens (``ids``, with a checksum) and their places in training sequences.
+    TOKENIZER_DIR names the folder of tokenizer files."""
+    packed = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
