@@ -1,11 +1,19 @@
 """Scoring documents by how much better a target's language model predicts them
 than a background's (cross-entropy difference).
 
-Both models are bigram models with the same vocabulary, smoothing and size.  A word
-or pair of words is one of ``BUCKETS`` hash values, so a model has a fixed size and
-can be sent to every task, whatever the corpus.  All words of all documents are
-counted.  Background counts are scaled to the target's number of words, so that the
-smoothing weighs alike in both.
+Both models are bigram models with the same vocabulary and smoothing.  Each different
+word and pair of words has a count of its own, however many there are:
+
+1. Documents are stored in chunks of some million words.  Each chunk lists its different
+   words and pairs with their counts.
+2. The lists are dealt into shards by word and pair.  A shard adds up its counts over
+   target and background, and answers each chunk for what that chunk asked.  No answer
+   means that the chunk's own occurrence is the only one.
+3. Answers meet their chunk's documents, which are then scored.
+
+So no task holds more than a chunk or a shard, and a word that is everywhere is
+sent once for each chunk.  Background counts are scaled to the target's number of
+words, so that the smoothing weighs alike in both.
 
 A document's score is the mean over its words of target loss minus background loss,
 in nats: the lower, the more it reads like the target.  Documents without words
@@ -18,101 +26,185 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actuaria.llm.text import packed, wider, word_hashes
+from actuaria.llm.text import wider, word_count, word_hashes
+from actuaria.session import materialize
 
-BUCKETS = 1 << 21
-BLOCK = 1 << 12
+CHUNK = 1 << 21
+AT_ONCE = 512
+TARGET = -1
 SMOOTH = 4.0
 UNSEEN = 0.5
 
 
-def _buckets(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every word of a batch: its bucket, that of the pair it ends, and its row.
-    The first word of a text forms a pair with the start."""
+def _keys(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word: its key, that of the pair it ends, whether it starts a text, and its
+    row.  Words have odd keys and pairs even ones."""
     at = words.offsets.to_numpy()
-    own = words.values.to_numpy()[at[0] : at[-1]].view(np.uint64)
-    before = np.concatenate([own[:1], own[:-1]])
-    before[(at[:-1] - at[0])[np.diff(at) > 0]] = 0
-    pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ own) * np.uint64(0xD6E8FEB86659FD93)
-    return own % np.uint64(BUCKETS), (pair >> np.uint64(32)) % np.uint64(BUCKETS), np.repeat(np.arange(len(words)), np.diff(at))
+    word = words.values.to_numpy()[at[0] : at[-1]].view(np.uint64) | np.uint64(1)
+    first = np.zeros(len(word), bool)
+    first[(at[:-1] - at[0])[np.diff(at) > 0]] = True
+    before = np.concatenate([word[:1], word[:-1]])
+    pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xD6E8FEB86659FD93)
+    pair = (pair ^ (pair >> np.uint64(32))) & ~np.uint64(1)
+    return word, pair, first, np.repeat(np.arange(len(words)), np.diff(at))
 
 
-def _blocks(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts in blocks, each in the smallest numbers that hold it."""
-    for k, own in enumerate(found.reshape(-1, BLOCK)):
-        if own.any():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([own.astype(np.min_scalar_type(own.max())).tobytes()])], ["block", "counts"])
+def _small(counts: np.ndarray) -> bytes:
+    """Counts in the smallest numbers that hold them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
 
 
-def _numbers(block: bytes) -> np.ndarray:
-    return np.frombuffer(block, f"u{len(block) // BLOCK}")
+def _numbers(block: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(block, f"u{len(block) // n}")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a partition's words, then of its pairs."""
-    found = np.zeros(2 * BUCKETS, np.uint64)
-    for b in batches:
-        word, pair, _ = _buckets(b.column("words"))
-        found[:BUCKETS] += np.bincount(word.astype(np.int64), minlength=BUCKETS).astype(np.uint64)
-        found[BUCKETS:] += np.bincount(pair.astype(np.int64), minlength=BUCKETS).astype(np.uint64)
-    yield from _blocks(found)
+def _folded(keys: np.ndarray) -> bytes:
+    """Sorted keys as their steps, highest bytes first, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unfolded(block: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(">u8").ravel().astype(np.uint64))
 
 
-def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of equal blocks, which all lie in one partition."""
-    sums: dict[int, np.ndarray] = {}
+def _stretches(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch of equal rows."""
+    change = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    edges = [0, *(np.flatnonzero(change) + 1).tolist(), len(columns[0])]
+    return zip(edges, edges[1:])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own, words = TaskContext.get().partitionId() << 32, 0
     for b in batches:
-        for k, block in zip(b.column("block").to_pylist(), b.column("counts").to_pylist()):
-            sums[k] = sums.get(k, 0) + _numbers(block).astype(np.uint64)
-    for k, own in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([own.astype(np.min_scalar_type(own.max())).tobytes()])], ["block", "counts"])
+        ends = words + np.cumsum(b.column("n").to_numpy())
+        words = int(ends[-1]) if len(ends) else words
+        yield b.append_column("chunk", pa.array(own + ends // CHUNK, pa.int64()))
 
 
-def counts(texts: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts."""
-    schema = "block int, counts binary"
-    parts = texts.select(word_hashes(F.col("text")).alias("words")).mapInArrow(_count, schema)
-    found = np.zeros((2 * BUCKETS // BLOCK, BLOCK))
-    for row in parts.repartition("block").mapInArrow(_sum, schema).collect():
-        found[row["block"]] = _numbers(bytes(row["counts"]))
-    return found.ravel()
+def _count(shards: int):
+    """Different keys of each chunk and shard, with their counts."""
 
+    def listed(chunk: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        rows = [(int(shard[a]), chunk, _folded(keys[a:z]), _small(counts[a:z])) for a, z in _stretches(shard) if z]
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["shard", "chunk", "keys", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, last = [], 0, None
+        for b in batches:
+            chunks = b.column("chunk").to_numpy()
+            for a, z in _stretches(chunks, np.arange(len(chunks)) // AT_ONCE) if len(chunks) else ():
+                if held and (chunks[a] != last or size >= CHUNK):
+                    yield listed(last, held)
+                    held, size = [], 0
+                word, pair, first, _ = _keys(b.column("words").slice(a, z - a))
+                held += [word, pair[~first]]
+                size, last = size + len(word), int(chunks[a])
+        if held:
+            yield listed(last, held)
+
+    return count
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """A shard's counts in target and background, for each chunk's keys, and in a row of
+    its own the number of its different words."""
+    keys = [_unfolded(k) for k in table["keys"].to_pylist()]
+    every, at = np.unique(np.concatenate(keys), return_inverse=True)
+    at = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+    target, background = np.zeros((2, len(every)), np.uint64)
+    chunks = table["chunk"].to_pylist()
+    for chunk, own, counts in zip(chunks, at, table["counts"].to_pylist()):
+        (target if chunk == TARGET else background)[own] += _numbers(counts, len(own)).astype(np.uint64)
+    rows = [(TARGET, None, None, None, int((every & np.uint64(1)).sum()))]
+    again = (target > 0) | (background > 1)
+    for chunk, k, own in zip(chunks, keys, at):
+        told = again[own]
+        if chunk != TARGET and told.any():
+            rows.append((chunk, _folded(k[told]), _small(target[own[told]]), _small(background[own[told]]), 0))
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64())
+    return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["chunk", "keys", "target", "background", "different"])
+
+
+def _rate(words: list[int], vocabulary: int):
+    """Losses of each document.  Rows come sorted: a chunk's answers, then its documents."""
+    known = all(words)
+    scales = [1.0, words[0] / words[1] if known else 1.0]
+
+    def merged(answers: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys = [_unfolded(a[0]) for a in answers]
+        every, at = np.unique(np.concatenate([*keys, [np.uint64(2**64 - 1)]]), return_index=True)
+        # Behind the last key stand the counts of what got no answer.
+        found = [np.concatenate([*(_numbers(a[m], len(k)) for a, k in zip(answers, keys)), [0]])[at] for m in (1, 2)]
+        return every, [np.append(f, m) * scale for m, (f, scale) in enumerate(zip(found, scales))]
+
+    def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, at, len(keys))
+
+    def losses(own: pa.ListArray, keys: np.ndarray, counts: list[np.ndarray]) -> list[np.ndarray]:
+        word, pair, first, row = _keys(own)
+        n = np.diff(own.offsets.to_numpy())
+        word = places(keys, word)
+        before = np.concatenate([word[:1], word[:-1]])
+        pair = places(keys, pair)
+        means = []
+        for found in counts:
+            share = (found[word] + UNSEEN) / (words[0] + UNSEEN * vocabulary)
+            # How often the word before occurs is the size of the pair's choice.
+            choice, seen = np.where(first, 0, found[before]), np.where(first, 0, found[pair])
+            means.append(np.bincount(row, -np.log((seen + SMOOTH * share) / (choice + SMOOTH)), len(n)) / np.maximum(n, 1))
+        return means
 
-def model(found: np.ndarray, scale: float) -> np.ndarray:
-    """Each word's smoothed share, each pair's count, and each word's count."""
-    word, pair = found[:BUCKETS] * scale, found[BUCKETS:] * scale
-    return np.stack([(word + UNSEEN) / (word.sum() + UNSEEN * BUCKETS), pair, word]).astype(np.float32)
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, answers, model = None, [], None
+        for b in batches:
+            chunks, is_doc = b.column("chunk").to_numpy(), b.column("place").to_numpy()
+            for a, z in _stretches(chunks, is_doc) if len(chunks) else ():
+                if chunks[a] != chunk:
+                    chunk, answers, model = chunks[a], [], None
+                if not is_doc[a]:
+                    answers += zip(*(b.column(c).slice(a, z - a).to_pylist() for c in ("keys", "target", "background")))
+                    continue
+                for at in range(a, z, AT_ONCE):
+                    part = b.slice(at, min(AT_ONCE, z - at))
+                    n = np.diff(part.column("words").offsets.to_numpy())
+                    means = [np.zeros(len(n))] * 2
+                    if known and n.any():
+                        model = model or merged(answers)
+                        answers = []
+                        means = losses(part.column("words"), *model)
+                    columns = [pa.array(n.astype(np.int64)), *map(pa.array, means), pa.array(means[0] - means[1])]
+                    yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", "n_words", "target_loss", "background_loss", "score"])
+
+    return rate
 
 
 def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``row`` (the document), ``n_words``, ``target_loss``, ``background_loss`` (means over
     its words) and ``score``.  ``target`` holds the texts to be like; the documents
     themselves are the background."""
-    found = [counts(target), counts(docs)]
-    words = [f[:BUCKETS].sum() for f in found]
-    known = all(words)
-    models = docs.sparkSession.sparkContext.broadcast([model(f, words[0] / w if known else 1.0) for f, w in zip(found, words)])
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            word, pair, row = _buckets(b.column("words"))
-            own = b.column("words").offsets.to_numpy()
-            n = np.diff(own)
-            # How often the word before occurs is the size of the pair's choice.
-            before = np.concatenate([word[:1], word[:-1]]).astype(np.int64)
-            first = (own[:-1] - own[0])[n > 0]
-            means = []
-            for share, pairs, often in models.value:
-                choice = often[before]
-                choice[first] = 0
-                seen = np.where(choice > 0, np.minimum(pairs[pair], choice), 0)
-                loss = -np.log((seen + SMOOTH * share[word]) / (choice + SMOOTH))
-                means.append(np.bincount(row, loss, len(n)) / np.maximum(n, 1) * known)
-            columns = [pa.array(n.astype(np.int64)), *map(pa.array, means), pa.array(means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([b.column("row"), *columns], ["row", "n_words", "target_loss", "background_loss", "score"])
-
-    rows = packed(docs, "text").select("row", word_hashes(F.col("text")).alias("words"))
-    return rows.mapInArrow(rate, wider(rows.select("row"), "n_words bigint, target_loss double, background_loss double, score double"))
+    rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("n"))
+    rows = materialize(rows.mapInArrow(_chunks, wider(rows, "chunk bigint")), "chunks")
+    liked = materialize(target.select(F.col("text").cast("string").alias("text"), word_count(F.col("text")).alias("n")), "target")
+    words = [t.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for t in (liked, rows)]
+
+    texts = rows.select("chunk", word_hashes(F.col("row.text")).alias("words"))
+    texts = texts.union(liked.select(F.lit(TARGET).cast("bigint"), word_hashes(F.col("text"))))
+    lists = texts.where(F.size("words") > 0).mapInArrow(_count(1 + sum(words) // CHUNK), "shard int, chunk bigint, keys binary, counts binary")
+    answers = lists.groupBy("shard").applyInArrow(_answer, "chunk bigint, keys binary, target binary, background binary, different bigint")
+    answers = materialize(answers, "word-counts")
+    vocabulary = answers.agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
+
+    both = answers.where(F.col("chunk") != TARGET).drop("different").withColumn("place", F.lit(0)).unionByName(rows.select("chunk", "row", F.lit(1).alias("place")), allowMissingColumns=True)
+    both = both.repartition("chunk").sortWithinPartitions("chunk", "place")
+    both = both.withColumn("words", F.when(F.col("place") == 1, word_hashes(F.col("row.text"))))
+    return both.mapInArrow(_rate(words, vocabulary), wider(rows.select("row"), "n_words bigint, target_loss double, background_loss double, score double"))
