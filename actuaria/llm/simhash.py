@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actuaria.llm.components import components, smallest_reachable
-from actuaria.llm.text import packed, wider
+from actuaria.llm.text import wider
 from actuaria.session import materialize
 
 SHINGLE = 4
@@ -52,16 +52,17 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint as a signed integer."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, *more: str) -> DataFrame:
+    """``doc_id``, columns named in ``more``, and ``print``, the fingerprint as a signed integer."""
+    own = ["doc_id", *more]
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in b.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*map(b.column, own), pa.array(found.view(np.int64))], [*own, "print"])
 
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(prints, wider(docs.select("doc_id"), "print bigint"))
+    docs = docs.select(*own, F.col("text").cast("string").alias("text"))
+    return docs.mapInArrow(prints, wider(docs.select(*own), "print bigint"))
 
 
 def bk_trees(shards: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,24 +157,33 @@ def _shard(blocks: int) -> Column:
     return F.explode(F.array(*keys))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` (the smallest
-    doc_id reachable over links) of every document."""
-    prints = materialize(fingerprints(docs, shingle), "fingerprints")
+def _grouped(docs: DataFrame, shingle: int, radius: int, *more: str) -> DataFrame:
+    """Fingerprints with their ``component`` (its smallest fingerprint) and its
+    ``component_id`` (its smallest doc_id)."""
+    prints = materialize(fingerprints(docs, shingle, *more), "fingerprints")
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     shards = distinct.select(_shard(radius + 2).alias("shard"), "print")
     links = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(_links(radius), "a bigint, b bigint")
     reached = components(links).withColumnRenamed("node", "print")
     groups = distinct.join(reached, "print", "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = materialize(groups.join(smallest, "component").select("print", "component_id"), "fingerprint-groups")
+    groups = materialize(groups.join(smallest, "component").select("print", "component", "component_id"), "fingerprint-groups")
+    return prints.join(groups, "print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` (the smallest
+    doc_id reachable over links) of every document."""
     digits = F.lpad(F.lower(F.hex("print")), 16, "0")
-    return prints.join(groups, "print").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle, radius).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents with the smallest doc_id of their group, with their own columns."""
-    found = near_duplicates(docs, shingle, radius)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    rows = packed(docs, "doc_id")
-    return rows.join(first, rows["doc_id"].eqNullSafe(first["first"]), "left_semi").select("row.*")
+    """One row of each group, with its own columns: that with the smallest doc_id, and among
+    rows with that doc_id the one with the smallest hash.  Rows without doc_id come last."""
+    # Hashes pass over nulls, so where these stand is hashed as well.
+    mark = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns]).alias("mark")
+    found = _grouped(docs.select("doc_id", "text", mark), shingle, radius, "mark")
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("first"))
+    rows = docs.select(F.struct("*").alias("row"), mark).groupBy("mark").agg(F.first("row").alias("row"))
+    return rows.join(first.select("first.mark"), "mark", "left_semi").select("row.*")
