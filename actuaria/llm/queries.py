@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actuaria.llm import credentials, fit, mixing, packing, passages, quality, simhash, toxicity, vectors
+from actuaria.llm import credentials, fit, mixing, packing, passages, quality, simhash, subwords, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(_table(spark, folder, "documents"), tokenizer)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def subword_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many SentencePiece tokens each text has, which, and what they spell.  The
+    environment variable TOKENIZER_DIR names the folder of tokenizer files."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encode, decode = subwords.encoder(model), subwords.decoder(model)
+    encoded = _table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(decode(F.col("ids"))).alias("decoded_sha256"),
+    )
