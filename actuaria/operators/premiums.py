@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actuaria.functions.cohort import eligible
+from actuaria.functions.columns import utc_date
 from actuaria.operators.summary import MONEY
 from actuaria.study import PERSON, STUDY_YEARS, Study
 
@@ -88,7 +89,7 @@ def ultimate_cost_projection(claims: DataFrame, study: Study | None = None, year
     """Each service year's cost so far, and what it will be once late services have
     arrived as they did for earlier years (chain ladder)."""
     study = (study or Study()).with_(years=None)
-    rows = _study_claims(claims, study, F.year("service_date").alias("s"), F.year("loaded_at").alias("loaded"), "amount")
+    rows = _study_claims(claims, study, F.year("service_date").alias("s"), F.year(utc_date("loaded_at")).alias("loaded"), "amount")
     rows = rows.where(F.col("s").isin(list(years)) & F.col("amount").isNotNull() & (F.col("loaded") >= F.col("s")))
     # One row per service and load year: the rest works on a few rows.
     cells = rows.groupBy("s", "loaded").agg(F.sum("amount").alias("amount"))

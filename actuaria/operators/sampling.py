@@ -290,6 +290,27 @@ def drawn_rows(rows: DataFrame, n: int, seed: str, null_safe: bool = False, meth
     return rows_of_drawn(rows, draw_cutoffs(drawn), seed, null_safe=null_safe)
 
 
+def add_to_draw(drawn: DataFrame | None, arriving: DataFrame, study: Study, method: str = "auto") -> DataFrame:
+    """The people that ``study`` draws per year, each with their picked row as ``claim``, given
+    those drawn from earlier claims (``drawn``, as returned before) and the arriving ones.
+
+    Someone among the ``n`` lowest priorities of all people is among the ``n`` lowest of
+    those seen so far, from their first claim on.  So nobody drawn later was ever left
+    out, and the result equals a draw over all claims.  Claims that arrive twice change nothing.
+    """
+    rows, keys = eligible(arriving, study), ["report_year", *PERSON]
+    people = people_of(rows) if drawn is None else people_of(rows).union(drawn.select(*keys)).distinct()
+    ranked = people.withColumn("_prio", person_priority(study.seed, ["report_year"]))
+    lowest = lowest_n(ranked, ["report_year"], "_prio", study.n, ties=list(PERSON), method=method)
+    cutoffs = materialize(draw_cutoffs(lowest), "cutoffs")
+    theirs = rows_of_drawn(rows, cutoffs, study.seed, null_safe=True)
+    picks = pick_rows(theirs, [(study.seed, F.lit(True))]).select(*keys, F.col("_pick0").alias("claim"))
+    if drawn is None:
+        return picks
+    kept = rows_of_drawn(drawn, cutoffs, study.seed, null_safe=True)
+    return kept.union(picks).groupBy(*keys).agg(F.min("claim").alias("claim"))
+
+
 FULL_HISTORY_COLUMNS = (
     "year_start", "report_year", "id_type", "id_number", "insurer_code", "regime",
     "activity_code", "amount", "service_date", "rule_code", "rule_name",

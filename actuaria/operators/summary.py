@@ -100,6 +100,17 @@ def frequency_by_insurer(claims: DataFrame, study: Study | None = None) -> DataF
     return eligible(claims, study).groupBy("insurer_code").agg(rule_frequency())
 
 
+def insurer_figures(claims: DataFrame, study: Study | None = None) -> DataFrame:
+    """Eligible spend and rows with a rule of each insurer, by name and by code,
+    from one pass over the claims.  ``known_by`` says which of the two ``insurer`` is."""
+    rows = eligible(claims, (study or Study()).with_(years=None))
+    both = rows.groupingSets([["insurer_name"], ["insurer_code"]], "insurer_name", "insurer_code").agg(
+        F.grouping("insurer_name").alias("by_code"), total_amount(), rule_frequency())
+    known_by = F.when(F.col("by_code") == 1, "insurer_code").otherwise("insurer_name").alias("known_by")
+    insurer = F.when(F.col("by_code") == 1, F.col("insurer_code")).otherwise(F.col("insurer_name")).alias("insurer")
+    return both.select(known_by, insurer, "total_amount", "frequency")
+
+
 def annual_spend_per_person(claims: DataFrame, study: Study | None = None) -> DataFrame:
     """True annual eligible spend and use of every person in the study years."""
     study = study or Study()

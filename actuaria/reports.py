@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from actuaria.session import checkpoint_root, output_path, run_name
 from actuaria.sources import catalog
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, describe, read_table
 from actuaria.streaming import jobs as stream
+from actuaria.streaming import parts
 from actuaria.study import STUDY_YEARS, Study
 
 # Standard parameters of the studies.
@@ -75,6 +77,12 @@ def sample_study_by_size(spark: SparkSession, d: str, study: Study | None = None
     return jobs.run_sample_study_by_size(spark, _claims(spark, d), out, study or _study(), SIZES)
 
 
+def union_years(spark: SparkSession, d: str, study: Study | None = None, runs: Sequence[Sequence[int]] = tuple((y,) for y in STUDY_YEARS)) -> DataFrame:
+    """The flagship study as separate runs, one for each study year, and their stored
+    summaries stacked into one table; years that runs share count once."""
+    return jobs.run_study_union(spark, _claims(spark, d), output_path(spark, "union_years"), study or _study(), runs)
+
+
 def sample_one_record(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
     """The flagship study's stored sample: n eligible people per year with one whole
     claim each, one table partition per year."""
@@ -245,6 +253,12 @@ def person_activity_spend(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sort_by_year(spark: SparkSession, d: str) -> DataFrame:
+    """The same spend stored and returned in ascending report year, so that each year's
+    rows lie together."""
+    return jobs.run_sorted_spend(spark, _claims(spark, d), output_path(spark, "sort_by_year"))
+
+
 def unclassified_audit(spark: SparkSession, d: str) -> DataFrame:
     """Each eligible person's spend on activities without a service-group rule, per
     report year; the audit table is read before it is emptied and dropped."""
@@ -263,14 +277,19 @@ def frequency_by_insurer(spark: SparkSession, d: str) -> DataFrame:
     return summ.frequency_by_insurer(_claims(spark, d))
 
 
+def insurer_figures(spark: SparkSession, d: str) -> DataFrame:
+    """Both figures above for every insurer, by name and by code, from one pass."""
+    return summ.insurer_figures(_claims(spark, d))
+
+
 def annual_spend_per_person(spark: SparkSession, d: str) -> DataFrame:
     """True annual eligible spend and service counts of every person in the study years."""
     return summ.annual_spend_per_person(_claims(spark, d))
 
 
 def cohort_claims_extract(spark: SparkSession, d: str) -> DataFrame:
-    """The eligible services of the study years stored as their own table, partitioned
-    by report year, the input every sample reads."""
+    """The eligible services of the study years stored as their own table, by report year
+    and bucketed by person, the input every sample reads."""
     return jobs.run_cohort_extract(spark, _claims(spark, d), output_path(spark, "cohort_extract"))
 
 
@@ -555,12 +574,15 @@ def _arrivals(spark, d, name):
     return d, f"{name}.parquet"
 
 
+def _view(spark, purpose):
+    return f"{purpose}_{re.sub(r'[^A-Za-z0-9]', '_', run_name(spark) or uuid.uuid4().hex[:10])}"
+
+
 def _stream_aggregate(spark, d, transform, purpose):
     source, own = _arrivals(spark, d, "claims")
     out = output_path(spark, purpose)
-    table = f"{purpose}_{re.sub(r'[^A-Za-z0-9]', '_', run_name(spark) or uuid.uuid4().hex[:10])}"
     return stream.run_aggregate(
-        spark, source, transform, f"{out}/table", f"{out}/checkpoint", file_glob=own, table=table
+        spark, source, transform, f"{out}/table", f"{out}/checkpoint", file_glob=own, table=_view(spark, purpose)
     )
 
 
@@ -574,14 +596,38 @@ def streaming_cohort_summary(spark, d):
     return _stream_aggregate(spark, d, stream.cohort_summary_stream, "stream_cohort_summary")
 
 
+def _stream_figures(spark, d, figures, purpose):
+    source, own = _arrivals(spark, d, "claims")
+    out, table = output_path(spark, purpose), _view(spark, purpose)
+    arriving = stream.read_stream(spark, source, file_glob=own)
+    stream.run_to_end(parts.publish_figures(arriving, figures, f"{out}/table", f"{out}/checkpoint", table))
+    return parts.show(spark, figures, f"{out}/table", table)
+
+
 def streaming_person_spend(spark, d):
     """Running annual eligible spend per person as claims arrive."""
-    return _stream_aggregate(spark, d, stream.person_spend_stream, "stream_person_spend")
+    return _stream_figures(spark, d, parts.person_spend(), "stream_person_spend")
 
 
 def streaming_unclassified_audit(spark, d):
     """The unclassified-spend audit kept current as claims arrive."""
-    return _stream_aggregate(spark, d, stream.unclassified_audit_stream, "stream_unclassified_audit")
+    return _stream_figures(spark, d, parts.unclassified_spend(), "stream_unclassified_audit")
+
+
+def streaming_people_count(spark, d):
+    """Estimated eligible people per study year as claims arrive, from sketches of each
+    delivery; earlier claims are not read again."""
+    return _stream_figures(spark, d, parts.people_count(), "stream_people_count")
+
+
+def streaming_sample(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
+    """The flagship study's sample kept current as claims arrive: always equal to a fresh
+    draw over all claims so far."""
+    source, own = _arrivals(spark, d, "claims")
+    out = output_path(spark, "stream_sample")
+    arriving = stream.read_stream(spark, source, file_glob=own)
+    stream.run_to_end(parts.publish_sample(arriving, study or _study(), f"{out}/table", f"{out}/checkpoint"))
+    return parts.read_sample(spark, f"{out}/table")
 
 
 def streaming_load_monitor(spark, d):

@@ -21,11 +21,35 @@ from pyspark.sql import types as T
 from actuaria.sources.tables import CLAIMS_SCHEMA, SchemaMismatch, require_columns
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as catalog table ``name``, replacing its rows and schema."""
+#: Stored bytes for which a bucket is made.
+BUCKET_BYTES = 256 << 20
+
+
+def bucket_count(df: DataFrame) -> int:
+    """A power of two that keeps buckets near ``BUCKET_BYTES``, 8 at least."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 1 << max(3, (size // BUCKET_BYTES).bit_length())
+
+
+def replace_table(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (), buckets: int | None = None, path: str | None = None
+) -> None:
+    """Store ``df`` as catalog table ``name``, replacing its rows and schema.
+
+    Rows equal in ``bucket_by`` share a bucket, so that later steps group and join by
+    these columns without a shuffle; by default the size of ``df`` says how many buckets.
+    """
+    if bucket_by:
+        buckets = buckets or bucket_count(df)
+        # One task for each bucket; the tasks of far larger ones are split.
+        df = df.hint("rebalance", buckets, *[F.col(c) for c in bucket_by])
     w = df.write.mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if bucket_by:
+        w = w.bucketBy(buckets, *bucket_by)
+    if path:
+        w = w.option("path", path)
     w.saveAsTable(name)
 
 
@@ -44,21 +68,20 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def write_path(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", compact: bool = False
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", compact: bool = False, keep_others: bool = False
 ) -> None:
     """Write ``df`` to ``path`` replacing what is there.
 
-    With partition columns, only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite), so a per-year rerun rewrites its
-    own years and leaves the others alone.  ``compact=True`` first gathers
-    each partition value, so that small ones are one file; Spark splits those
-    above its advisory partition size over several tasks.
+    With ``keep_others``, partitions that ``df`` has no rows for stay (dynamic
+    partition overwrite), as a load of further deliveries needs.
+    ``compact=True`` first gathers each partition value, so that small ones are
+    one file; Spark splits those above its advisory partition size over several tasks.
     """
     if compact and partition_by:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     w.save(path)
 
 
@@ -100,7 +123,7 @@ def ingest_files(
     names = [f.name for f in declared.fields]
     if accepted:
         deliveries = [spark.read.parquet(f).select(*names, F.lit(md5(f.encode()).hexdigest()[:16]).alias("delivery")) for f in accepted]
-        write_path(reduce(DataFrame.union, deliveries), target, [*partition_by, "delivery"])
+        write_path(reduce(DataFrame.union, deliveries), target, [*partition_by, "delivery"], keep_others=True)
     if accepted or _exists(spark, target):
         loaded = spark.read.parquet(target).select(*[F.col(n).cast(f.dataType) for n, f in zip(names, declared.fields)])
     else:
@@ -108,16 +131,23 @@ def ingest_files(
     return loaded, refused
 
 
-def _status(spark: SparkSession, path: str) -> tuple:
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as it takes it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _status(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder.  For those that the calling process wrote itself, once outdated."""
+    fs, p = file_system(spark, path)
+    fs.delete(p, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _status(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -10,7 +10,8 @@ Aggregating streams publish their complete result after each micro-batch,
 either as a catalog table switched to a new folder per batch (readers never
 see a partial result) or as an overwritten folder; row streams (de-duplication,
 classification) append through Spark's file sink, which commits each
-micro-batch exactly once.
+micro-batch exactly once.  Figures per person, which are many, are kept current
+part by part instead (``streaming.parts``).
 """
 
 from __future__ import annotations
@@ -28,13 +29,11 @@ from actuaria.functions.columns import default_label, utc_date, year_range
 from actuaria.operators.classify import CLASSIFIED_COLUMNS, crosswalk_listings
 from actuaria.operators.summary import (
     MONEY,
-    PERSON_ACTIVITY_GRAIN,
-    annual_spend_per_person,
     cohort_summary,
     population_summary,
     total_amount,
 )
-from actuaria.sources.catalog import write_path
+from actuaria.sources.catalog import delete_folder, write_path
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA, CLAIMS_SCHEMA
 from actuaria.study import DEFAULT_LABEL, STUDY_YEARS, Study
 
@@ -75,13 +74,6 @@ def publish_complete(
     return w.start()
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process wrote (an outdated published version)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def publish_table(
     stream: DataFrame,
     sink: str,
@@ -111,7 +103,7 @@ def publish_table(
         replaced.extend((now, old) for old in written)
         written[:] = [path]
         while replaced and now - replaced[0][0] > keep_seconds:
-            _delete_own_folder(spark, replaced.pop(0)[1])
+            delete_folder(spark, replaced.pop(0)[1])
 
     w = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -140,17 +132,6 @@ def cohort_summary_stream(claims: DataFrame, study: Study | None = None) -> Data
     return cohort_summary(claims, study)
 
 
-def person_spend_stream(claims: DataFrame, study: Study | None = None) -> DataFrame:
-    return annual_spend_per_person(claims, study)
-
-
-def unclassified_audit_stream(claims: DataFrame, study: Study | None = None) -> DataFrame:
-    """Groups with a null rule; rule_code is a group key, so filtering rows
-    first gives the same groups while keeping less state."""
-    rows = eligible(claims, (study or Study()).with_(years=None)).where(F.col("rule_code").isNull())
-    return rows.groupBy(*PERSON_ACTIVITY_GRAIN).agg(total_amount())
-
-
 def load_monitor_stream(claims: DataFrame, late_years: int = 2) -> DataFrame:
     """Arrivals per UTC load day and report year, with late rows counted."""
     day = utc_date("loaded_at")
@@ -232,9 +213,7 @@ __all__ = [
     "cohort_summary_stream",
     "dedup_stream",
     "load_monitor_stream",
-    "person_spend_stream",
     "population_summary_stream",
     "run_aggregate",
     "run_append",
-    "unclassified_audit_stream",
 ]

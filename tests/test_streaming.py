@@ -7,10 +7,8 @@ import pytest
 
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.summary import (
-    annual_spend_per_person,
     cohort_summary,
     population_summary,
-    unclassified_audit,
 )
 from actuaria.sources.tables import CLAIMS_RAW_SCHEMA
 from actuaria.sources.tables import read_table
@@ -64,12 +62,10 @@ def test_dedup_passes_each_claim_once_across_restart(spark, sf001):
     assert t.count() == read_table(spark, sf001, "claims").select("claim_id").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["cohort", "person", "audit", "load"])
+@pytest.mark.parametrize("name", ["cohort", "load"])
 def test_aggregate_streams_equal_batch(spark, sf001, name):
     transforms = {
         "cohort": (stream.cohort_summary_stream, cohort_summary),
-        "person": (stream.person_spend_stream, annual_spend_per_person),
-        "audit": (stream.unclassified_audit_stream, unclassified_audit),
         "load": (stream.load_monitor_stream, stream.load_monitor_stream),
     }
     streamed, batch = transforms[name]
