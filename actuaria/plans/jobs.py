@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from actuaria.functions.cohort import eligible
 from actuaria.operators.classify import classify_any_version
 from actuaria.operators.cleaning import check_claims, unify_names
+from actuaria.operators.premiums import draw_members, sufficiency_of_sample
 from actuaria.operators.sampling import drawn_rows, sample_one_record
 from actuaria.operators.summary import (
     PERSON_ACTIVITY_GRAIN,
@@ -80,6 +81,13 @@ def run_study_union(spark: SparkSession, claims: DataFrame, out: str, study: Stu
     return spark.read.parquet(f"{out}/stacked")
 
 
+def run_sampled_sufficiency(spark: SparkSession, claims: DataFrame, memberships: DataFrame, out: str, study: Study) -> DataFrame:
+    """Store each year's drawn members with their premium and cost, and estimate the
+    sufficiency ratio from them."""
+    run = Run(spark, out, study, [claims, memberships])
+    return sufficiency_of_sample(run.store("members", lambda: draw_members(claims, memberships, study), ["report_year"], compact=True))
+
+
 def run_classification(spark: SparkSession, raw: DataFrame, crosswalk: DataFrame, out: str) -> DataFrame:
     """Classify raw services and store the classified table (replacing it)."""
     require_columns(raw, CLAIMS_RAW_SCHEMA, "claims_raw")

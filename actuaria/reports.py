@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from actuaria.operators import classify as cls
 from actuaria.operators import metrics as met
+from actuaria.operators import people as ppl
 from actuaria.operators import premiums as prem
 from actuaria.operators import quality as qa
 from actuaria.operators import sampling as smp
@@ -541,6 +542,42 @@ def risk_group_weights(spark: SparkSession, d: str) -> DataFrame:
     return prem.risk_group_weights(_claims(spark, d), _memberships(spark, d))
 
 
+def premium_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Next year's cost per member for every service group, along the study years' trend;
+    together they are the premium needed."""
+    return prem.premium_forecast(_claims(spark, d), _memberships(spark, d))
+
+
+def risk_equalisation(spark: SparkSession, d: str) -> DataFrame:
+    """Payments between insurers that even out the age and sex of their members."""
+    return prem.risk_equalisation(_claims(spark, d), _memberships(spark, d))
+
+
+def sampled_sufficiency(spark: SparkSession, d: str, study: Study | None = None) -> DataFrame:
+    """The ratio of cost to premium estimated from n members per year, with its standard
+    error, to judge whether the sample is large enough; stores the drawn members."""
+    out = output_path(spark, "sampled_sufficiency")
+    return jobs.run_sampled_sufficiency(spark, _claims(spark, d), _memberships(spark, d), out, study or _study())
+
+
+def member_identities(spark: SparkSession, d: str) -> DataFrame:
+    """Which recorded identities belong to one person: a changed document or a typing
+    difference makes one member count as several."""
+    return ppl.member_identities(_memberships(spark, d))
+
+
+def care_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """Each person's services grouped into episodes of care, so that whole treatments can
+    be priced."""
+    return ppl.care_episodes(_claims(spark, d))
+
+
+def publishable_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Eligible cost in which no figure rests on fewer than five people; small groups are
+    merged, not dropped."""
+    return ppl.publishable_summary(_claims(spark, d))
+
+
 def ultimate_cost_projection(spark: SparkSession, d: str) -> DataFrame:
     """Each service year's final cost, with services still to arrive."""
     return prem.ultimate_cost_projection(_claims(spark, d))

@@ -46,7 +46,7 @@ def odd():
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("claims", "claims_raw", "crosswalk"):
+    for t in ("claims", "claims_raw", "crosswalk", "memberships"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
 

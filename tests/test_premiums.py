@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from actuaria import reports
 from actuaria.operators import metrics, premiums
 from actuaria.sources.catalog import check_file, is_folder
@@ -84,3 +86,33 @@ def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
     rows = spark.read.parquet(f"{sf0001}/claims.parquet")
     rows.repartition(3).write.parquet(f"{tmp_path}/claims.parquet")
     assert reports.streaming_dedup_claims(spark, str(tmp_path)).count() == rows.select("claim_id").distinct().count()
+
+
+def test_forecast_follows_the_trend(spark):
+    years = [member(f"m{y}", y) for y in (2018, 2019, 2020)]
+    paid = lambda year, amount, rule="NT1": {"report_year": year, "amount": Decimal(amount), "rule_code": rule}
+    # 2020 has 366 covered days, so its cost is given for 366 days; rule NT2 has costs in one year only.
+    services = claims(spark, paid(2018, 100), paid(2019, 200), {**paid(2020, "366"), "amount": Decimal(366) * 300 / 365}, paid(2019, 30, "NT2"), {**paid(2019, 999), "id_number": "9"})
+    got = {r.rule_code: (r.mean_cost, r.yearly_change, r.expected_cost) for r in premiums.premium_forecast(services, spark.createDataFrame(years, MEMBERS)).collect()}
+    assert got["NT1"] == pytest.approx((200, 100, 600), abs=0.01) and got["NT2"] == pytest.approx((10, 0, 10)) and len(got) == 2
+
+
+def test_equalisation_pays_for_costly_members(spark):
+    cover = [member("a", end=(1, 10)), member("b", number="2", insurer="EPS005", end=(1, 10)), member("c", number="3", insurer="EPS005", born=1930, end=(1, 20))]
+    services = claims(spark, {"amount": Decimal(40)}, {"id_number": "3", "amount": Decimal(360)}, {"id_number": "9", "amount": Decimal(999)})
+    got = {r.insurer_code: (r.covered_days, r.expected_amount, r.transfer) for r in premiums.risk_equalisation(services, spark.createDataFrame(cover, MEMBERS)).collect()}
+    # The young cost 2 a day, the old 18, all together 10.
+    assert got == {"EPS002": (10, 20.0, -80.0), "EPS005": (30, 380.0, 80.0)}
+
+
+def test_sampled_ratio_and_its_error(spark):
+    cover = spark.createDataFrame([member("a"), member("b", number="2"), member("c", number="3", premium=200)], MEMBERS)
+    drawn = premiums.draw_members(claims(spark, {"amount": Decimal(40)}, {"id_number": "9", "amount": Decimal(999)}), cover, Study(n=10))
+    (r,) = premiums.sufficiency_of_sample(drawn).collect()
+    assert (r.members, r.sampled_members, r.premium_income, r.total_amount, r.ratio, r.standard_error) == (3, 3, 400, 40, 0.1, 0.0)
+    (one,) = premiums.sufficiency_of_sample(premiums.draw_members(claims(spark), cover, Study(n=1))).collect()
+    assert (one.members, one.sampled_members, one.ratio, one.standard_error) == (3, 1, 0.0, None)
+    two = [(2020, "CC", "1", 4, Decimal(100), Decimal(40)), (2020, "CC", "2", 4, Decimal(100), Decimal(0))]
+    (r,) = premiums.sufficiency_of_sample(spark.createDataFrame(two, "report_year int, id_type string, id_number string, members long, premium decimal(28,2), cost decimal(28,2)")).collect()
+    # Rests of 20 and -20: the root of (1 - 2/4) * 2/1 * 800, over 200.
+    assert r.standard_error == pytest.approx(800**0.5 / 200)

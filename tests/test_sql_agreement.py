@@ -20,7 +20,8 @@ def test_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", [
     "sample_study", "sample_one_record", "sample_full_history", "classify_claims", "population_summary",
     "unclassified_audit", "distinct_person_count", "duplicate_claim_rows", "claims_profile", "amount_outliers",
-    "top_cost_persons", "person_year_retention", "claims_rule_mismatch", "stale_version_codes",
+    "top_cost_persons", "person_year_retention", "claims_rule_mismatch", "stale_version_codes", "premium_forecast",
+    "risk_equalisation", "sampled_sufficiency", "member_identities", "care_episodes", "publishable_summary",
 ])
 def test_matches_sql_odd(spark, odd, name):
     assert_same_bag(getattr(reports, name)(spark, odd), sql_text(name, **PARAMS), odd)
