@@ -27,7 +27,7 @@ from actuaria.session import materialize
 
 PRIMES = (251, 241, 239, 233, 229, 227, 223, 211, 199)
 EXACT = 1024  # so many products of two remainders stay below 2^24
-HELD = 1 << 22  # numbers in the vectors of one group
+HELD = 1 << 20  # numbers in the vectors of one group
 TILE = 1 << 20  # scores at a time
 
 
