@@ -17,6 +17,7 @@ are packed as often as they occur.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,10 +25,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actuaria.llm.text import byte_words
+from actuaria.llm.text import SPACES, whole
 from actuaria.session import materialize
 
 LENGTH = 2048
@@ -35,6 +37,8 @@ CLOSING = 0
 NODE = 8192
 HAND_ON = 512
 CACHED = 1 << 19
+ROWS = 1024
+BLANK = np.isin(np.arange(256), list(SPACES.encode()))
 
 
 def _encode(words: list[bytes], model) -> Iterator[bytes]:
@@ -48,24 +52,48 @@ def _encode(words: list[bytes], model) -> Iterator[bytes]:
         yield from (ids[a:z].tobytes() for a, z in zip([0, *ends.tolist()], ends.tolist()))
 
 
-def token_bytes(texts: list[str | None], model, cache: dict[bytes, bytes]) -> list[bytes]:
-    """The tokens of each text as little-endian 32-bit numbers.
+def tokens(texts: pa.Array, model, cache: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, one behind the other, and where each text's end.
 
     The tokenizer never joins characters across white space, nor a letter with a mark
-    behind it, and takes capitals as small letters.  So each word is encoded once,
-    without its last mark, and then looked up.
+    behind it, and takes capitals as small letters.  So each different word is encoded
+    once, without its last mark, and then looked up.
     """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets -= offsets[0]
+    capital = (data >= 65) & (data <= 90)
     # Names of special tokens stand between <| and |> and are told apart by case.
-    split = [byte_words(t) if not t or "<|" in t else t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
+    named = np.asarray(pc.match_substring(texts, "<|").cast(pa.uint8())).view(bool)
+    if named.any():
+        capital &= ~np.repeat(named, np.diff(offsets))
+    data = data | (capital.view(np.uint8) << 5)
+
+    letter = ~BLANK[data]
+    starts = letter.copy()
+    starts[1:] &= ~letter[:-1]
+    first = offsets[:-1][np.diff(offsets) > 0]
+    starts[first] = letter[first]
+    places = np.r_[0, np.cumsum(letter)]  # in the texts without white space
+    begins = places[np.flatnonzero(starts)]
+    edges = np.r_[begins, places[-1]].astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(data[letter])]).dictionary_encode()
+
+    different = words.dictionary.to_pylist()
     if len(cache) > CACHED:
         cache.clear()
-    new = set().union(*split) - cache.keys()
+    new = set(different) - cache.keys()
     # What ends in one of these marks right behind a letter is two tokens' texts.
     marked = {w for w in new if w[-1:] in b".,;:!?" and len(w) > 1 and w[:-1].decode("utf-8", "replace").lower()[-1].isalpha()}
     plain = list((new - marked) | {x for w in marked for x in (w[:-1], w[-1:])} - cache.keys())
     cache.update(zip(plain, _encode(plain, model)))
     cache.update({w: cache[w[:-1]] + cache[w[-1:]] for w in marked})
-    return [b"".join([cache[w] for w in ws]) for ws in split]
+    if not different:
+        return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+    found = pa.array([cache[w] for w in different], pa.binary()).take(words.indices)
+    ends = np.frombuffer(found.buffers()[1], np.int32)[: len(found) + 1] // 4
+    ids = np.frombuffer(found.buffers()[2] or b"", np.uint32)[: ends[-1]]
+    return ids, ends[np.searchsorted(begins, places[offsets[1:]])].astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -79,25 +107,27 @@ def _loaded(rules: str) -> tuple:
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of each piece: its tokens as
     little-endian 32-bit numbers.  ``tokenizer`` is the path of a tokenizer file on the driver."""
-    rules, closing = Path(tokenizer).read_text("utf-8"), np.array([CLOSING], "<u4").tobytes()
+    rules = Path(tokenizer).read_text("utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, cache = _loaded(rules)
         for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                rows, out = [], []
-                for row, ids in enumerate(token_bytes(part.column("text").to_pylist(), model, cache)):
-                    ids += closing
-                    for k, start in enumerate(range(0, len(ids), 4 * length)):
-                        own = ids[start : start + 4 * length]
-                        rows.append(row)
-                        out.append((k, start // 4, len(own) // 4, own))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *columns], ["doc_id", "piece", "start", "length", "ids"])
+            for at in range(0, b.num_rows, ROWS):
+                part = b.slice(at, ROWS)
+                ids, ends = tokens(part.column("text"), model, cache)
+                ids = np.insert(ids, ends, CLOSING)
+                sizes = np.diff(ends, prepend=0) + 1
+                pieces = -(-sizes // length)
+                row = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                own = np.minimum(sizes[row] - piece * length, length)
+                edges = np.r_[0, 4 * np.cumsum(own)].astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(piece * length), pa.array(own), held]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", whole(F.col("text")).alias("text"))
     return docs.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
 
 
@@ -126,17 +156,27 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
 
 def _exchange(giver: list[int], taker: list[int], gap: int, lengths: list[int]) -> tuple[list[int], list[int]] | None:
     """What to give and what to take back so that the taker grows most: up to two
-    pieces for one at most."""
-    sets = [[i] for i in giver] + [[i, j] for k, i in enumerate(giver) for j in giver[k + 1 :]]
+    pieces for one at most.
+
+    Only different lengths matter, and a sequence holds few of them, however many pieces it has.
+    """
+    by_length: dict[int, list[int]] = defaultdict(list)
+    for i in giver:
+        by_length[lengths[i]].append(i)
+    own = sorted(by_length)
+    back = {lengths[i]: [i] for i in taker} | {0: []}
+    sizes = sorted(back)
     best, grown = None, 0
-    back = sorted([(0, [])] + [(lengths[i], [i]) for i in taker])
-    for given in sets:
-        size = sum(lengths[i] for i in given)
-        for less, taken in back:
-            if less >= size or len(given) == 2 and not taken:
+    for k, a in enumerate(own):
+        for b in (0, *own[k:]):
+            if a == b and len(by_length[a]) < 2:
                 continue
-            if grown < size - less <= gap:
-                best, grown = (given, taken), size - less
+            # The least that makes room; for two pieces, one comes back.
+            at = bisect_left(sizes, max(a + b - gap, 1 if b else 0))
+            if at < len(sizes) and a + b - sizes[at] > grown:
+                grown = a + b - sizes[at]
+                given = [by_length[a][0]] + ([by_length[b][-1]] if b else [])
+                best = given, back[sizes[at]]
     return best
 
 
@@ -149,9 +189,8 @@ def improve(bins: list[list[int]], lengths: list[int], room: int) -> list[list[i
     used = len(bins)
     while open_ and used > fewest:
         least = open_.pop(0)
-        # A sequence of very many pieces is best emptied by best fit alone.
         for k in sorted(open_, key=lambda k: -fill[k]):
-            while bins[least] and fill[k] < room and len(bins[least]) + len(bins[k]) <= 64:
+            while bins[least] and fill[k] < room:
                 step = _exchange(bins[least], bins[k], room - fill[k], lengths)
                 if not step:
                     break
