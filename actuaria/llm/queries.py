@@ -17,7 +17,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix to target weights takes."""
-    return mixing.mix(_table(spark, folder, "documents"))
+    return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and failed rules of each document, and whether it may stay."""
     found = quality.ledger(_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("row.doc_id", *quality.MEASURES, "failed", (~quality.passes(1)).alias("base_failed"), quality.passes(2).alias("kept"))
+    promised = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    more = [c for c in quality.MEASURES if c not in promised]
+    return found.select("row.doc_id", *promised, (~quality.passes(1)).alias("base_failed"), quality.passes(2).alias("kept"), "failed", *more)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     variable TOKENIZER_DIR names the folder of tokenizer files."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack(_table(spark, folder, "documents"), tokenizer)
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def subword_tokens(spark: SparkSession, folder: str) -> DataFrame:
