@@ -23,6 +23,7 @@ Null and empty texts have no spans.  Repeated rows get equal results.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from math import erfc, log, sqrt
 
@@ -135,8 +136,10 @@ def _evidence(run: bytes, written: np.ndarray) -> float:
 
 def random_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Runs outside the taken spans that are random, by position."""
+    # Taken spans as steps: a run is free if none is open at its start and none starts inside.
+    opened, closed = sorted(a for a, _ in taken), sorted(b for _, b in taken)
     runs = [m.span() for m in CANDIDATE.finditer(text)]
-    runs = [(a, b) for a, b in runs if not any(a < d and c < b for c, d in taken)]
+    runs = [(a, b) for a, b in runs if bisect_left(opened, b) == bisect_right(closed, a)]
     if not runs:
         return []
     rest = np.frombuffer(LONG.sub("", text).encode("utf-8", "surrogatepass"), np.uint8)
