@@ -32,6 +32,7 @@ STEP = 56
 WORDS, GRAMS = 1 << 15, 1 << 15
 SIZE, HIDDEN = 16, 12
 PER_TEXT = 10
+LEAST_STEPS = 100
 GRAM_LENGTHS = (3, 5)
 PART = 24
 CACHED = 1 << 17
@@ -194,6 +195,9 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 5, batch: i
     starts = np.cumsum(counts) - counts
     weight = np.where(target > 0, 0.5 / max(target.mean(), 1e-6), 0.5 / max(1 - target.mean(), 1e-6)).astype(np.float32)
     first, second = ({k: np.zeros_like(v) for k, v in net.w.items()} for _ in range(2))
+    # A small sample is taken in smaller steps, or it would be left after a few of them.
+    batch = min(batch, max(32, len(ids) // 20))
+    epochs = max(epochs, -(-LEAST_STEPS // -(-len(ids) // batch)))
     step, total = 0, epochs * -(-len(ids) // batch)
     for _ in range(epochs):
         order = rng.permutation(len(ids))
@@ -279,7 +283,7 @@ def fit(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Scorer:
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> Scorer:
     """A scorer fitted on up to ``sample`` documents of each class.  ``labels`` has doc_id
-    and toxic (0 or 1)."""
+    and toxic (0 or 1).  Without labelled documents every score is 0.5."""
     first = F.xxhash64("doc_id", F.lit(seed))
     chosen = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(first, "doc_id").limit(sample) for k in (0, 1)]
     # At most twice the sample, so small enough to send to every task.
@@ -287,7 +291,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int =
     rows = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST).select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"] or ""))
     if not rows:
-        raise ValueError("there are no labelled documents to learn from")
+        return Scorer(Network(seed), np.zeros(3))
     rows = [rows[k] for k in np.random.default_rng(seed).permutation(len(rows))]
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], float), seed)
 
