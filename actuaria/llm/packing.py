@@ -79,13 +79,13 @@ def tokens(texts: pa.Array, model, cache: dict[bytes, bytes]) -> tuple[np.ndarra
     edges = np.r_[begins, places[-1]].astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(data[letter])]).dictionary_encode()
 
-    different = words.dictionary.to_pylist()
+    different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(cache) > CACHED:
         cache.clear()
-    new = set(different) - cache.keys()
+    new = [w for w in different if w not in cache]
     # What ends in one of these marks right behind a letter is two tokens' texts.
     marked = {w for w in new if w[-1:] in b".,;:!?" and len(w) > 1 and w[:-1].decode("utf-8", "replace").lower()[-1].isalpha()}
-    plain = list((new - marked) | {x for w in marked for x in (w[:-1], w[-1:])} - cache.keys())
+    plain = [w for w in {w for w in new if w not in marked}.union(*((w[:-1], w[-1:]) for w in marked)) if w not in cache]
     cache.update(zip(plain, _encode(plain, model)))
     cache.update({w: cache[w[:-1]] + cache[w[-1:]] for w in marked})
     if not different:

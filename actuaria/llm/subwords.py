@@ -156,7 +156,7 @@ class Pieces:
         cut[offsets[offsets < len(data)]] = True
         starts = np.r_[np.flatnonzero(cut), len(data)].astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED:
             self.known.clear()
         if new := [w for w in different if w not in self.known]:
