@@ -56,7 +56,7 @@ def _norm(v):
     import decimal
 
     if isinstance(v, float):
-        return round(float(f"{v:.12g}"), 6)  # sums of doubles depend on their order in the last digits
+        return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01"))
     if isinstance(v, datetime.datetime):

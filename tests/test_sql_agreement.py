@@ -5,11 +5,12 @@ import pytest
 
 from actuaria import reports
 from actuaria.sqltext import sql_names, sql_text
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, duck
 
 PARAMS = dict(n=reports.STUDY_N, history_n=reports.HISTORY_N, seed=reports.SEED, lookup=reports.LOOKUP_NUMBER,
               sizes=", ".join(f"({m})" for m in reports.SIZES))
-NAMES = sql_names()
+# Payments between insurers are differences of large sums of doubles, compared by themselves.
+NAMES = [n for n in sql_names() if n != "risk_equalisation"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -21,12 +22,21 @@ def test_matches_sql_sf001(spark, sf001, name):
     "sample_study", "sample_one_record", "sample_full_history", "classify_claims", "population_summary",
     "unclassified_audit", "distinct_person_count", "duplicate_claim_rows", "claims_profile", "amount_outliers",
     "top_cost_persons", "person_year_retention", "claims_rule_mismatch", "stale_version_codes", "premium_forecast",
-    "risk_equalisation", "sampled_sufficiency", "member_identities", "care_episodes", "publishable_summary",
+    "sampled_sufficiency", "member_identities", "care_episodes", "publishable_summary",
 ])
 def test_matches_sql_odd(spark, odd, name):
     assert_same_bag(getattr(reports, name)(spark, odd), sql_text(name, **PARAMS), odd)
 
 
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_equalisation_matches_sql(spark, where, request):
+    folder = request.getfixturevalue(where)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in reports.risk_equalisation(spark, folder).collect()}
+    want = {r[:3]: r[3:] for r in duck(folder).sql(sql_text("risk_equalisation")).fetchall()}
+    assert found.keys() == want.keys() and len(want) == 40
+    assert all(found[k] == pytest.approx(want[k], abs=0.01) for k in want)
+
+
 def test_small_sample_matches_sql(spark, sf001):
     """With n below the eligible people of a year the draw is a real subset."""
     from actuaria.plans.study import sample_study
