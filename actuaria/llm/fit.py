@@ -4,25 +4,28 @@ than a background's (cross-entropy difference).
 Both models are bigram models with the same vocabulary and smoothing.  Each different
 word and pair of words has a count of its own, however many there are:
 
-1. Documents are stored in chunks of some million words.  Each chunk lists its different
-   words and pairs with their counts.
-2. The lists are dealt into shards by word and pair.  A shard adds up its counts over
-   target and background, and answers each chunk for what that chunk asked.  No answer
-   means that the chunk's own occurrence is the only one.
-3. Answers meet their chunk's documents, which are then scored.
-
-So no task holds more than a chunk or a shard, and a word that is everywhere is
-sent once for each chunk.  Background counts are scaled to the target's number of
-words, so that the smoothing weighs alike in both.
+1. Documents are stored once, in chunks of some million words, in buckets by chunk.  All
+   later steps read a chunk where it lies, so texts are never shuffled.
+2. Each chunk lists its different words and pairs with two counts: in all its documents
+   and in those of the target.  The lists are dealt into shards by ranges of hashes.
+3. A shard adds its counts up and answers each chunk in the order of that chunk's list, so
+   answers are counts alone.  They meet their chunk's documents, which are then scored.
+
+So no task holds more than a chunk or a shard, and a word that is everywhere is sent
+once for each chunk.  Hashes get longer as the corpus grows: at any size, fewer than one
+word or pair in 100,000 shares its count with another.  Background counts are scaled to the
+target's number of words, so that the smoothing weighs alike in both.
 
 A document's score is the mean over its words of target loss minus background loss,
 in nats: the lower, the more it reads like the target.  Documents without words
-have score 0.  With an empty target or background, every score is 0.
+have score 0.  With an empty target or background, every score is 0.  Repeated rows
+count as often as they occur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,180 +34,157 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actuaria.llm.text import wider, word_count, word_hashes
-from actuaria.session import materialize
+from actuaria.session import materialize, scratch_path
 
 CHUNK = 1 << 21
-AT_ONCE = 512
-TARGET = -1
+#: Bytes of text for which a bucket is made, and the most buckets that Spark allows by default.
+BUCKET_BYTES = 32 << 20
+MOST_BUCKETS = 100_000
 SMOOTH = 4.0
 UNSEEN = 0.5
 
+LISTS = "shard int, chunk bigint, n int, keys binary, target binary, every binary"
+ANSWERS = "shard int, chunk bigint, n int, target binary, every binary, different bigint, target_words bigint, words bigint"
 
-def _keys(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every word: its key, that of the pair it ends, whether it starts a text, and its
-    row.  Words have odd keys and pairs even ones."""
-    at = words.offsets.to_numpy()
-    word = words.values.to_numpy()[at[0] : at[-1]].view(np.uint64) | np.uint64(1)
-    first = np.zeros(len(word), bool)
-    first[(at[:-1] - at[0])[np.diff(at) > 0]] = True
-    before = np.concatenate([word[:1], word[:-1]])
-    pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xD6E8FEB86659FD93)
-    pair = (pair ^ (pair >> np.uint64(32))) & ~np.uint64(1)
-    return word, pair, first, np.repeat(np.arange(len(words)), np.diff(at))
-
-
-def _small(counts: np.ndarray) -> bytes:
-    """Counts in the smallest numbers that hold them all."""
-    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
-
-
-def _numbers(block: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(block, f"u{len(block) // n}")
 
+def _table(rows: list[tuple], ddl: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in ddl.split(", ")]
+    return pa.table([pa.array([r[k] for r in rows], kinds[kind]) for k, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
-def _folded(keys: np.ndarray) -> bytes:
-    """Sorted keys as their steps, highest bytes first, which compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _folded(numbers: np.ndarray) -> bytes:
+    """Whole numbers with their highest bytes first, which compress well."""
+    return pa.compress(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
-def _unfolded(block: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(">u8").ravel().astype(np.uint64))
 
-
-def _stretches(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Start and end of each stretch of equal rows."""
-    change = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    edges = [0, *(np.flatnonzero(change) + 1).tolist(), len(columns[0])]
-    return zip(edges, edges[1:])
+def _unfolded(block: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    own, words = TaskContext.get().partitionId() << 32, 0
+    """Numbers each row and the chunk it goes to.  Rows without words take room too."""
+    own, size, place = TaskContext.get().partitionId() << 32, 0, 0
     for b in batches:
-        ends = words + np.cumsum(b.column("n").to_numpy())
-        words = int(ends[-1]) if len(ends) else words
-        yield b.append_column("chunk", pa.array(own + ends // CHUNK, pa.int64()))
-
-
-def _count(shards: int):
-    """Different keys of each chunk and shard, with their counts."""
-
-    def listed(chunk: int, held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        rows = [(int(shard[a]), chunk, _folded(keys[a:z]), _small(counts[a:z])) for a, z in _stretches(shard) if z]
-        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["shard", "chunk", "keys", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-        for b in batches:
-            chunks = b.column("chunk").to_numpy()
-            for a, z in _stretches(chunks, np.arange(len(chunks)) // AT_ONCE) if len(chunks) else ():
-                if held and (chunks[a] != last or size >= CHUNK):
-                    yield listed(last, held)
-                    held, size = [], 0
-                word, pair, first, _ = _keys(b.column("words").slice(a, z - a))
-                held += [word, pair[~first]]
-                size, last = size + len(word), int(chunks[a])
-        if held:
-            yield listed(last, held)
-
-    return count
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """A shard's counts in target and background, for each chunk's keys, and in a row of
-    its own the number of its different words."""
-    keys = [_unfolded(k) for k in table["keys"].to_pylist()]
-    every, at = np.unique(np.concatenate(keys), return_inverse=True)
-    at = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
-    target, background = np.zeros((2, len(every)), np.uint64)
-    chunks = table["chunk"].to_pylist()
-    for chunk, own, counts in zip(chunks, at, table["counts"].to_pylist()):
-        (target if chunk == TARGET else background)[own] += _numbers(counts, len(own)).astype(np.uint64)
-    rows = [(TARGET, None, None, None, int((every & np.uint64(1)).sum()))]
-    again = (target > 0) | (background > 1)
-    for chunk, k, own in zip(chunks, keys, at):
-        told = again[own]
-        if chunk != TARGET and told.any():
-            rows.append((chunk, _folded(k[told]), _small(target[own[told]]), _small(background[own[told]]), 0))
-    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64())
-    return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["chunk", "keys", "target", "background", "different"])
-
-
-def _rate(words: list[int], vocabulary: int):
-    """Losses of each document.  Rows come sorted: a chunk's answers, then its documents."""
-    known = all(words)
-    scales = [1.0, words[0] / words[1] if known else 1.0]
-
-    def merged(answers: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
-        keys = [_unfolded(a[0]) for a in answers]
-        every, at = np.unique(np.concatenate([*keys, [np.uint64(2**64 - 1)]]), return_index=True)
-        # Behind the last key stand the counts of what got no answer.
-        found = [np.concatenate([*(_numbers(a[m], len(k)) for a, k in zip(answers, keys)), [0]])[at] for m in (1, 2)]
-        return every, [np.append(f, m) * scale for m, (f, scale) in enumerate(zip(found, scales))]
-
-    def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(keys, wanted)
-        return np.where(keys[at] == wanted, at, len(keys))
-
-    def losses(own: pa.ListArray, keys: np.ndarray, counts: list[np.ndarray]) -> list[np.ndarray]:
-        word, pair, first, row = _keys(own)
-        n = np.diff(own.offsets.to_numpy())
-        word = places(keys, word)
+        ends = size + np.cumsum(b.column("n").to_numpy() + 1)
+        size = int(ends[-1]) if len(ends) else size
+        places = np.arange(place, place + len(ends))
+        place += len(ends)
+        yield b.append_column("chunk", pa.array(own + ends // CHUNK, pa.int64())).append_column("place", pa.array(places, pa.int64()))
+
+
+def _in_chunks(docs: DataFrame) -> DataFrame:
+    """The rows (``row``), stored in buckets by ``chunk``, with ``place`` and number of words ``n``."""
+    spark = docs.sparkSession
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
+    # With fewer buckets than shuffle partitions, Spark would deal the texts anew.
+    buckets = min(MOST_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES))
+    rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("n"))
+    rows = rows.mapInArrow(_chunks, wider(rows, "chunk bigint, place bigint"))
+    name = f"chunks_{uuid4().hex}"
+    rows.write.bucketBy(buckets, "chunk").option("path", scratch_path(spark, "chunks")).saveAsTable(name)
+    stored = spark.table(name)
+    # The files stay; only the name goes.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+class _Words:
+    """A chunk's words and pairs as keys.  Words have odd keys and pairs even ones."""
+
+    def __init__(self, words: pa.ChunkedArray, bits: int):
+        words = words.combine_chunks()
+        at = words.offsets.to_numpy()
+        self.n = np.diff(at)
+        hashes = words.values.to_numpy()[at[0] : at[-1]].view(np.uint64)
+        self.first = np.zeros(len(hashes), bool)
+        self.first[(at[:-1] - at[0])[self.n > 0]] = True
+        before = np.concatenate([hashes[:1], hashes[:-1]])
+        pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ hashes) * np.uint64(0xD6E8FEB86659FD93)
+        pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        cut = np.uint64(64 - bits)
+        self.keys = np.concatenate([hashes >> cut | np.uint64(1), (pair >> cut & ~np.uint64(1))[~self.first]])
+
+
+def _list(bits: int, shards: int):
+    def listed(docs: pa.Table, target: pa.Table) -> pa.Table:
+        """A chunk's different keys by shard, each with its counts."""
+        own = _Words(docs["words"], bits)
+        liked = np.repeat(np.isin(docs["place"].to_numpy(), target["place"].to_numpy()), own.n)
+        keys, at = np.unique(own.keys, return_inverse=True)
+        every = np.bincount(at, minlength=len(keys))
+        of_target = np.bincount(at[np.concatenate([liked, liked[~own.first]])], minlength=len(keys))
+        shard = (keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)
+        edges = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(keys)]
+        chunk = docs["chunk"][0].as_py()
+        rows = [
+            (int(shard[a]), chunk, z - a, _folded(np.diff(keys[a:z], prepend=np.uint64(0))), _folded(of_target[a:z]), _folded(every[a:z]))
+            for a, z in zip(edges, edges[1:]) if z > a
+        ]
+        return _table(rows, LISTS)
+
+    return listed
+
+
+def _answer(lists: pa.Table) -> pa.Table:
+    """A shard's counts for each chunk's list, and a row with the shard's totals."""
+    sizes = lists["n"].to_pylist()
+    keys = np.concatenate([np.cumsum(_unfolded(k, n)) for k, n in zip(lists["keys"].to_pylist(), sizes)])
+    different, at = np.unique(keys, return_inverse=True)
+    ends = np.cumsum(sizes).tolist()
+    sums = []
+    for name in ("target", "every"):
+        total = np.zeros(len(different), np.int64)
+        for block, n, end in zip(lists[name].to_pylist(), sizes, ends):
+            total[at[end - n : end]] += _unfolded(block, n).astype(np.int64)
+        sums.append(total)
+    shard, word = lists["shard"][0].as_py(), different % np.uint64(2) == 1
+    rows = [(shard, None, 0, None, None, int(word.sum()), *(int(s[word].sum()) for s in sums))]
+    for chunk, n, end in zip(lists["chunk"].to_pylist(), sizes, ends):
+        rows.append((shard, chunk, n, *(_folded(s[at[end - n : end]]) for s in sums), 0, 0, 0))
+    return _table(rows, ANSWERS)
+
+
+def _rate(bits: int, vocabulary: int, target_words: int, words: int):
+    def losses(own: _Words, answers: pa.Table) -> Iterator[np.ndarray]:
+        answers, at = answers.sort_by("shard"), np.unique(own.keys, return_inverse=True)[1]
+        word, pair = at[: len(own.first)], np.zeros(len(own.first), np.int64)
+        pair[~own.first] = at[len(word) :]
         before = np.concatenate([word[:1], word[:-1]])
-        pair = places(keys, pair)
-        means = []
-        for found in counts:
-            share = (found[word] + UNSEEN) / (words[0] + UNSEEN * vocabulary)
+        row = np.repeat(np.arange(len(own.n)), own.n)
+        for name, scale in (("target", 1.0), ("every", target_words / words)):
+            counts = np.concatenate([_unfolded(b, n) for b, n in zip(answers[name].to_pylist(), answers["n"].to_pylist())]) * scale
+            share = (counts[word] + UNSEEN) / (target_words + UNSEEN * vocabulary)
             # How often the word before occurs is the size of the pair's choice.
-            choice, seen = np.where(first, 0, found[before]), np.where(first, 0, found[pair])
-            means.append(np.bincount(row, -np.log((seen + SMOOTH * share) / (choice + SMOOTH)), len(n)) / np.maximum(n, 1))
-        return means
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, answers, model = None, [], None
-        for b in batches:
-            chunks, is_doc = b.column("chunk").to_numpy(), b.column("place").to_numpy()
-            for a, z in _stretches(chunks, is_doc) if len(chunks) else ():
-                if chunks[a] != chunk:
-                    chunk, answers, model = chunks[a], [], None
-                if not is_doc[a]:
-                    answers += zip(*(b.column(c).slice(a, z - a).to_pylist() for c in ("keys", "target", "background")))
-                    continue
-                for at in range(a, z, AT_ONCE):
-                    part = b.slice(at, min(AT_ONCE, z - at))
-                    n = np.diff(part.column("words").offsets.to_numpy())
-                    means = [np.zeros(len(n))] * 2
-                    if known and n.any():
-                        model = model or merged(answers)
-                        answers = []
-                        means = losses(part.column("words"), *model)
-                    columns = [pa.array(n.astype(np.int64)), *map(pa.array, means), pa.array(means[0] - means[1])]
-                    yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", "n_words", "target_loss", "background_loss", "score"])
+            choice, seen = np.where(own.first, 0, counts[before]), np.where(own.first, 0, counts[pair])
+            yield np.bincount(row, -np.log((seen + SMOOTH * share) / (choice + SMOOTH)), len(own.n)) / np.maximum(own.n, 1)
+
+    def rate(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _Words(docs["words"], bits)
+        means = list(losses(own, answers)) if target_words and len(own.first) else [np.zeros(len(own.n))] * 2
+        columns = [docs["row"], pa.array(own.n.astype(np.int64)), *map(pa.array, means), pa.array(means[0] - means[1])]
+        return pa.table(columns, ["row", "n_words", "target_loss", "background_loss", "score"])
 
     return rate
 
 
-def score(docs: DataFrame, target: DataFrame) -> DataFrame:
+def score(docs: DataFrame, target: DataFrame, key: str = "doc_id") -> DataFrame:
     """``row`` (the document), ``n_words``, ``target_loss``, ``background_loss`` (means over
-    its words) and ``score``.  ``target`` holds the texts to be like; the documents
-    themselves are the background."""
-    rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("n"))
-    rows = materialize(rows.mapInArrow(_chunks, wider(rows, "chunk bigint")), "chunks")
-    liked = materialize(target.select(F.col("text").cast("string").alias("text"), word_count(F.col("text")).alias("n")), "target")
-    words = [t.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for t in (liked, rows)]
-
-    texts = rows.select("chunk", word_hashes(F.col("row.text")).alias("words"))
-    texts = texts.union(liked.select(F.lit(TARGET).cast("bigint"), word_hashes(F.col("text"))))
-    lists = texts.where(F.size("words") > 0).mapInArrow(_count(1 + sum(words) // CHUNK), "shard int, chunk bigint, keys binary, counts binary")
-    answers = lists.groupBy("shard").applyInArrow(_answer, "chunk bigint, keys binary, target binary, background binary, different bigint")
-    answers = materialize(answers, "word-counts")
-    vocabulary = answers.agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
-
-    both = answers.where(F.col("chunk") != TARGET).drop("different").withColumn("place", F.lit(0)).unionByName(rows.select("chunk", "row", F.lit(1).alias("place")), allowMissingColumns=True)
-    both = both.repartition("chunk").sortWithinPartitions("chunk", "place")
-    both = both.withColumn("words", F.when(F.col("place") == 1, word_hashes(F.col("row.text"))))
-    return both.mapInArrow(_rate(words, vocabulary), wider(rows.select("row"), "n_words bigint, target_loss double, background_loss double, score double"))
+    its words) and ``score``.  ``target`` names the documents to be like by their ``key``;
+    all documents are the background.  A null key names none, a repeated one all its rows."""
+    rows = _in_chunks(docs)
+    words = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    bits = min(64, max(40, words.bit_length() + 18))
+
+    named = rows.select("chunk", "place", F.col("row")[key].alias("key")).join(target.select(F.col(key).alias("key")), "key", "left_semi")
+    hashed = rows.select("chunk", "place", word_hashes(F.col("row.text")).alias("words")).where("n > 0")
+    lists = hashed.groupBy("chunk").cogroup(named.select("chunk", "place").toDF("own", "place").groupBy("own"))
+    lists = lists.applyInArrow(lambda docs, liked: _list(bits, 1 + words // CHUNK)(docs, liked) if len(docs) else _table([], LISTS), LISTS)
+    answers = materialize(lists.groupBy("shard").applyInArrow(_answer, ANSWERS), "word-counts")
+    totals = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("different", "target_words", "words")]).first()
+
+    told = answers.where("chunk is not null").select("chunk", "shard", "n", "target", "every")
+    texts = rows.select("chunk", "row", word_hashes(F.col("row.text")).alias("words"))
+    rated = texts.groupBy("chunk").cogroup(told.groupBy("chunk"))
+    return rated.applyInArrow(_rate(bits, *totals), wider(rows.select("row"), "n_words bigint, target_loss double, background_loss double, score double"))

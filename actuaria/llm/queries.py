@@ -25,7 +25,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     # Labels grow with the documents, so the join is planned for many from the start.
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("merge")
-    rated = fit.score(docs, docs.join(good, "doc_id", "left_semi"))
+    rated = fit.score(docs, good)
     return rated.select("row.doc_id", "n_words", "target_loss", "background_loss", "score")
 
 
