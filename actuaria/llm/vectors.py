@@ -2,8 +2,10 @@
 
 Each pass hashes every vector to one bit per random direction (the side of the
 plane it lies on), sorts the vectors by all bits together, and compares each
-with the next ``WINDOW`` of the order.  Similar vectors share a long prefix in
-most passes.  A vector whose window still has links at its end goes on comparing
+with the next ``WINDOW`` of the order.  Planes go through the mean direction of
+the vector's label, so that they also part vectors that all point nearly one way.
+Similar vectors share a long prefix in many passes; as the prefix that fills a
+window gets longer with the label's number of vectors, so does the number of passes.  A vector whose window still has links at its end goes on comparing
 until ``WINDOW`` neighbours in a row don't link, so a dense group loses nothing
 to the window.  Every pair is verified, so no false link is ever returned.
 
@@ -19,6 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,44 +31,63 @@ from actuaria.llm.components import components
 from actuaria.session import materialize
 
 LEAST = 0.98
+#: Passes for labels of up to ``FEW`` vectors, and the power by which they grow beyond.
 PASSES = 16
+FEW = 4096
+GROWTH = 0.3
 WINDOW = 32
 PLANES = 48
 BLOCK = 1 << 15
+BAND = 256
+#: More than single precision can be wrong by in a cosine.
+DOUBT = 1e-4
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _keys(passes: int):
-    """One row for each vector and pass, with its place in the pass's order."""
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            lengths = np.asarray(b.column("n"))
-            for n in np.unique(lengths):
-                own = b.filter(pa.array(lengths == n))
-                unit = _matrix(own.column("vector"))
-                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-                for k in range(passes):
-                    planes = np.random.default_rng([int(n), k]).standard_normal((int(n), PLANES))
-                    key = (unit @ planes > 0) @ (1 << np.arange(PLANES - 1, -1, -1))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(own), k, np.int32)), *own.columns, pa.array(key)], ["pass", *own.schema.names, "key"]
-                    )
 
-    return keys
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each vector and pass, with its place in the pass's order."""
+    for b in batches:
+        lengths, passes = np.asarray(b.column("n")), np.asarray(b.column("passes"))
+        for n in np.unique(lengths):
+            rows = np.flatnonzero(lengths == n)
+            rows = rows[np.argsort(-passes[rows], kind="stable")]
+            own = b.take(pa.array(rows))
+            apart = _unit(_matrix(own.column("vector"))) - _matrix(own.column("mean"))
+            own = own.select(["id", "label", "n", "vector"])
+            for k in range(passes[rows[0]]):
+                some = int((passes[rows] > k).sum())
+                planes = np.random.default_rng([int(n), k]).standard_normal((int(n), PLANES))
+                key = (apart[:some] @ planes > 0) @ (1 << np.arange(PLANES - 1, -1, -1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(some, k, np.int32)), *own.slice(0, some).columns, pa.array(key)], ["pass", *own.schema.names, "key"]
+                )
 
 
 def near_pairs(group: np.ndarray, vectors: np.ndarray, least: float, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one group with cosine ``least`` or more, among rows near
     each other in the given order.  Rows of a group lie together."""
-    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    n, far = len(unit), 0
+    unit = _unit(vectors)
+    n, far = len(unit), window
     last, rows = np.zeros(n, np.int64), np.arange(n)
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    # The first window by products of whole blocks in single precision; what may link is checked.
+    rough = unit.astype(np.float32)
+    for at in range(0, n, BAND):
+        a, b = np.nonzero(rough[at : at + BAND] @ rough[at : at + BAND + window].T >= least - DOUBT)
+        inside = (b > a) & (b - a <= window)
+        a, b = a[inside] + at, b[inside] + at
+        near = (group[a] == group[b]) & (np.einsum("ij,ij->i", unit[a], unit[b]) >= least)
+        np.maximum.at(last, a[near], (b - a)[near])
+        found.append((a[near], b[near]))
+    rows = rows[last > 0]
     while len(rows):
         far += 1
         rows = rows[(rows + far < n) & (far - last[rows] <= window)]
@@ -109,7 +133,11 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST, passes: int = PASS
     label = F.xxhash64("label").alias("label")
     hashed = distinct.select("id", label, F.size("vector").alias("n"), "vector")
     kind = dict(hashed.dtypes)["vector"]
-    ordered = hashed.mapInArrow(_keys(passes), f"pass int, id bigint, label bigint, n int, vector {kind}, key bigint")
+    # One row for each label and length of vector.
+    grown = F.ceil(passes * F.greatest(F.lit(1.0), F.count("*") / FEW) ** GROWTH).cast("int")
+    directions = Normalizer(inputCol="dense", outputCol="unit").transform(hashed.select("label", "n", array_to_vector("vector").alias("dense")))
+    means = directions.groupBy("label", "n").agg(vector_to_array(Summarizer.mean(F.col("unit"))).alias("mean"), grown.alias("passes"))
+    ordered = hashed.join(means, ["label", "n"]).select("id", "label", "n", "vector", "mean", "passes").mapInArrow(_keys, f"pass int, id bigint, label bigint, n int, vector {kind}, key bigint")
     ordered = ordered.repartitionByRange("pass", "n", "label", "key").sortWithinPartitions("pass", "n", "label", "key", "id")
     pairs = materialize(ordered.mapInArrow(_compare(least, window), "a bigint, b bigint").distinct(), "vector-links")
 
