@@ -24,6 +24,9 @@ from actuaria.sources.tables import CLAIMS_SCHEMA, SchemaMismatch, require_colum
 #: Stored bytes for which a bucket is made.
 BUCKET_BYTES = 256 << 20
 
+#: Shares of a partition's rows that are gathered apart before it is written.
+SHARES = 8
+
 
 def bucket_count(df: DataFrame) -> int:
     """A power of two that keeps buckets near ``BUCKET_BYTES``, 8 at least."""
@@ -74,11 +77,17 @@ def write_path(
 
     With ``keep_others``, partitions that ``df`` has no rows for stay (dynamic
     partition overwrite), as a load of further deliveries needs.
-    ``compact=True`` first gathers each partition value, so that small ones are
-    one file; Spark splits those above its advisory partition size over several tasks.
+    Partitioned rows are first gathered by partition value, as a writing task sorts all of
+    its rows; Spark splits values above its advisory partition size over several tasks.
+    It can only part rows of different tasks, so each task deals its rows of a value into
+    ``SHARES``.  ``compact=True`` leaves that out, so that small values are one file.
     """
-    if compact and partition_by:
-        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    if partition_by:
+        keys = [*partition_by]
+        if not compact:
+            # From the row itself, so that a repeated task deals its rows alike.
+            df, keys = df.withColumn("_share", F.pmod(F.xxhash64(*df.columns), F.lit(SHARES))), [*keys, "_share"]
+        df = df.hint("rebalance", *[F.col(c) for c in keys]).drop("_share")
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if keep_others else "static")

@@ -86,6 +86,24 @@ def test_ingest_later_delivery_keeps_earlier_rows(spark, sf001):
     assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in CLAIMS_SCHEMA]
 
 
+def test_large_year_of_one_delivery_is_sorted_in_parts(spark):
+    scratch = tempfile.mkdtemp(prefix="ingest-")
+    delivery, target = os.path.join(scratch, "one.parquet"), os.path.join(scratch, "table")
+    rows = spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("claim_id"), F.lit(2020).alias("report_year"))
+    rows.coalesce(1).write.parquet(delivery)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        loaded, refused = ingest_files(spark, [delivery], target, rows.schema)
+    finally:
+        spark.conf.set(size, before)
+    assert not refused and loaded.exceptAll(rows).isEmpty() and loaded.count() == 100_000
+    # Each task writes one file, after sorting all its rows.
+    by_task = [r["count"] for r in loaded.groupBy(F.input_file_name()).count().collect()]
+    assert max(by_task) <= 50_000
+
+
 def test_remove_scratch_deletes_only_own_folders(spark):
     from actuaria.session import checkpoint_root, materialize, remove_scratch
 
