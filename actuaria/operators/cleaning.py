@@ -24,9 +24,12 @@ def strip(text: Column) -> Column:
 
 def single_copies(claims: DataFrame) -> DataFrame:
     """One row per claim.  Of copies that differ the smallest is kept, so a
-    recomputed task keeps the same one."""
+    recomputed task keeps the same one.
+
+    Copies are few, so rows are gathered by claim at once: picking among a reading
+    task's own rows first would sort all of them and leave nearly as many."""
     rest = [c for c in claims.columns if c != "claim_id"]
-    return claims.groupBy("claim_id").agg(F.min(F.struct(*rest)).alias("_row")).select(
+    return claims.repartition("claim_id").groupBy("claim_id").agg(F.min(F.struct(*rest)).alias("_row")).select(
         *[F.col("_row")[c].alias(c) if c != "claim_id" else F.col(c) for c in claims.columns]
     )
 

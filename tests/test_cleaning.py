@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from actuaria.operators.cleaning import check_claims, unify_names
+from actuaria.operators.cleaning import check_claims, single_copies, unify_names
 from actuaria.plans.jobs import run_standardise
 from actuaria.session import scratch_path
 from actuaria.sources.tables import CLAIMS_SCHEMA, read_table
@@ -41,6 +41,13 @@ def test_codes_names_and_reasons(spark):
     assert clean["i"].rule_name is None and clean["a"].activity_desc == " as it is "
 
 
+def test_copies_are_gathered_without_sorting_what_a_task_reads(spark):
+    plan = single_copies(spark.createDataFrame([claim("a"), claim("a")], CLAIMS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    reading = plan.split("Exchange")[1]
+    assert "Sort" not in reading and "Aggregate" not in reading
+
+
 def test_rows_are_kept_or_set_aside_and_cleaning_again_changes_nothing(spark):
     claims = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "claims")
     out = scratch_path(spark, "clean-test")
