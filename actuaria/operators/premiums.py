Cover check: merge copies of a claim together with its periods

Symptom: claims_cover_check shuffled 3.7 times the bytes it read.
Evidence: claims were shuffled three times: to drop copies, to join them with cover periods, and to bring each claim back to one row. The last step drops copies as well, so the first was not needed.
Fix: claims go to the join as read; the final grouping merges copies and matching periods at once. Cover periods are still made distinct before the join, so that a person with many repeated periods does not multiply rows.
Effect: at 1 GB of input CPU 743 -> 560 s, shuffle 4.21 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 3106 -> 2355 s, shuffle 25.64 -> 18.35 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 654 -> 570 s, shuffle 4.21 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -45,8 +45,11 @@ def premium_sufficiency(claims: DataFrame, memberships: DataFrame, study: Study
 def claims_cover_check(claims: DataFrame, memberships: DataFrame) -> DataFrame:
     """Whether each service's person was covered that day by the insurer billed
     ('covered'), by another one only ('other insurer') or by none ('not covered');
-    'unknown' where the claim lacks a number, an insurer or a date."""
-    rows = claims.select("claim_id", *PERSON, "insurer_code", "service_date", "amount").distinct()
+    'unknown' where the claim lacks a number, an insurer or a date.
+
+    Copies of a claim are merged in the step that merges its matching periods, so claims
+    are shuffled only twice: by person, then by claim."""
+    rows = claims.select("claim_id", *PERSON, "insurer_code", "service_date", "amount")
     periods = memberships.select(
         *[F.col(c).alias(f"member_{c}") for c in (*PERSON, "insurer_code")], "start_date", "end_date"
     ).where("member_insurer_code is not null").distinct()

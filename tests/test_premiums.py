@@ -45,6 +45,17 @@ def test_cover_status(spark):
     assert got == [("in", "covered"), ("late", "not covered"), ("other", "other insurer"), ("unknown", "unknown")]
 
 
+def test_cover_check_gathers_copies_and_periods_in_one_step(spark):
+    services = claims(spark, {"claim_id": "a"}, {"claim_id": "a"}, {"claim_id": "b", "id_number": None}, {"claim_id": "b", "id_number": None},
+                      {"claim_id": "c", "insurer_code": None}, {"claim_id": "d", "amount": None}, {"claim_id": "d", "amount": Decimal(5)})
+    cover = spark.createDataFrame([member("a"), member("a"), member("b", number=None), member("c", insurer=None)], MEMBERS)
+    checked = premiums.claims_cover_check(services, cover)
+    plan = checked._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Exchange" in line and "claim_id" in line for line in plan) == 1
+    got = sorted((r.claim_id, str(r.amount), r.cover_status) for r in checked.collect())
+    assert got == [("a", "None", "covered"), ("b", "None", "unknown"), ("c", "None", "unknown"), ("d", "5.00", "covered"), ("d", "None", "covered")]
+
+
 def test_risk_groups_count_overlapping_days_once(spark):
     cover = [member("a", end=(1, 10)), member("b", start=(1, 6), end=(1, 20)), member("c", number="2", born=1930, sex="M", end=(1, 20))]
     rows = premiums.risk_group_weights(claims(spark, {"amount": Decimal(40)}), spark.createDataFrame(cover, MEMBERS)).collect()
